@@ -18,14 +18,17 @@ def _safe_div(a, b):
     return F.coalesce(F.try_divide(a, b), F.lit(0.0))
 
 
-def confusion_counts(df: DataFrame, by: list[str], actual: str, predicted: str) -> DataFrame:
-    return df.groupBy(*by, actual, predicted).agg(F.count(F.lit(1)).alias("count"))
+def confusion_counts(df: DataFrame, by: list[str], actual: str, predicted: str,
+                     weight: str | None = None) -> DataFrame:
+    """Rows (or summed ``weight``, for pre-aggregated input) per (group, actual, predicted)."""
+    n = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    return df.groupBy(*by, actual, predicted).agg(n.alias("count"))
 
 
 def per_class_stats(df: DataFrame, by: list[str], actual: str, predicted: str,
-                    classes: list | None = None) -> DataFrame:
+                    classes: list | None = None, weight: str | None = None) -> DataFrame:
     """Per (group, class): support, predicted count, true positives, precision, recall, F1."""
-    cells = confusion_counts(df, by, actual, predicted)
+    cells = confusion_counts(df, by, actual, predicted, weight)
     roles = F.explode(F.array(
         F.struct(F.col(actual).alias("class"), F.col("count").alias("s"), F.lit(0).cast("long").alias("p"),
                  F.when(F.col(actual) == F.col(predicted), F.col("count")).otherwise(0).alias("tp")),
@@ -51,9 +54,9 @@ def per_class_stats(df: DataFrame, by: list[str], actual: str, predicted: str,
 
 
 def classification_metrics(df: DataFrame, by: list[str], actual: str, predicted: str,
-                           positive=1) -> DataFrame:
+                           positive=1, weight: str | None = None) -> DataFrame:
     """Accuracy, support-weighted precision/recall/F1 and the positive class's F1 per group."""
-    stats = per_class_stats(df, by, actual, predicted)
+    stats = per_class_stats(df, by, actual, predicted, weight=weight)
     agg = stats.groupBy(*by).agg(
         F.sum("support").alias("n_rows"),
         F.sum("tp").alias("_correct"),
