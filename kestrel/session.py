@@ -75,3 +75,18 @@ def checkpoint(df, eager: bool = True):
     """Cut lineage by writing to the reliable checkpoint folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the model ``name`` trained on the tables in ``data_dir`` is kept in the shared folder."""
+    import hashlib
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "models", f"{name}-{digest}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
