@@ -68,3 +68,16 @@ class IndexToName(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
 def two_decimals(x) -> F.Column:
     """A probability as text with exactly two decimals, halves rounded up."""
     return F.format_string("%.2f", F.round(x, 2))
+
+
+class ToVector(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """array<double> → dense ML vector, evaluated in the JVM."""
+
+    @keyword_only
+    def __init__(self, inputCol=None, outputCol=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset):
+        from pyspark.ml.functions import array_to_vector
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(F.col(self.getInputCol())))
