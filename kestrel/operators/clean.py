@@ -51,10 +51,6 @@ def numeric_stats(train: DataFrame, cols: list[str], key: str = "row_id") -> Dat
                 F.median("value").alias("median")))
 
 
-def all_columns(spark, cols: list[str]) -> DataFrame:
-    return spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, position int")
-
-
 def with_stats(long_df: DataFrame, stats: DataFrame) -> DataFrame:
     """Attach per-column statistics (one row per column, so broadcast)."""
     return long_df.join(F.broadcast(stats), "column", "left")
@@ -109,3 +105,9 @@ def dedup_groups(df: DataFrame, key: str) -> DataFrame:
     cols = [c for c in df.columns if c != key]
     return df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
         F.min(key).alias(key), F.count(F.lit(1)).alias("copies")).select(key, "copies")
+
+
+def align_columns(df: DataFrame, layout: list[str], fill=0) -> DataFrame:
+    """Columns in the fitted layout order: absent ones added as ``fill``, extra ones dropped."""
+    present = set(df.columns)
+    return df.select(*[F.col(f"`{c}`") if c in present else F.lit(fill).alias(c) for c in layout])

@@ -48,10 +48,12 @@ def vocabulary(tf: DataFrame, n_docs: int, min_df: int = 1, max_df: float = 1.0,
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"),
                                    F.sum("tf").alias("corpus_count"))
     stats = stats.where((F.col("doc_freq") >= min_df) & (F.col("doc_freq") <= F.lit(max_df) * F.lit(n_docs)))
-    order = Window.orderBy(F.desc("corpus_count"), F.asc("term"))
-    ranked = stats.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
     cap = max_features or MAX_VOCABULARY
-    return ranked.where(F.col("index") < cap)
+    # A distributed top-k (each partition keeps its best ``cap`` before the merge), then the
+    # positions over the at most ``cap`` survivors.
+    top = stats.orderBy(F.desc("corpus_count"), F.asc("term")).limit(cap)
+    order = Window.orderBy(F.desc("corpus_count"), F.asc("term"))
+    return top.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
 
 
 def fold_vocabularies(tf: DataFrame, fold_docs: DataFrame, k: int, min_df: int = 1,
@@ -77,8 +79,9 @@ def fold_vocabularies(tf: DataFrame, fold_docs: DataFrame, k: int, min_df: int =
                         (F.col("doc_freq") <= F.lit(max_df) * F.col("n_docs")))
     order = Window.partitionBy("train_of").orderBy(F.desc("corpus_count"), F.asc("term"))
     cap = max_features or MAX_VOCABULARY
-    return (stats.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
-            .where(F.col("index") < cap)
+    # Filtering on the row number itself lets the optimizer cut each fold's top-k before the shuffle.
+    return (stats.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= cap)
+            .withColumn("index", (F.col("_rn") - 1).cast("int")).drop("_rn")
             .withColumnRenamed("train_of", "fold"))
 
 

@@ -487,3 +487,58 @@ def knn_campaign_scores(spark: SparkSession, data_dir: str, k: int = 15) -> Data
 def approx_knn_campaign_scores(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Approximate neighbours: the k nearest among the grid neighbourhood holding at least k rows."""
     return _knn_job(spark, data_dir, k, exact=False).select("row_id", "score")
+
+
+# ------------------------------------------------------------------ two-stage search
+
+def boosting_space(rng: random.Random) -> dict:
+    """One draw of the random stage: trees 100..500, depth 3..8, rate uniform on [0.01, 0.3]."""
+    return {"n_estimators": rng.randint(100, 500), "max_depth": rng.randint(3, 8),
+            "learning_rate": round(rng.uniform(0.01, 0.3), 6)}
+
+
+def boosting_neighbours(best: dict) -> list[dict]:
+    """The refine grid around a winner, inside the random stage's bounds."""
+    trees = [t for t in (best["n_estimators"], best["n_estimators"] + 100) if 100 <= t <= 500]
+    depths = [d for d in (best["max_depth"] - 1, best["max_depth"], best["max_depth"] + 1) if 3 <= d <= 8]
+    rates = [round(r, 6) for r in (best["learning_rate"] - 0.03, best["learning_rate"], best["learning_rate"] + 0.03)
+             if 0.01 <= r <= 0.3]
+    return [{"n_estimators": t, "max_depth": d, "learning_rate": r} for t in trees for d in depths for r in rates]
+
+
+def refine_search(folded: DataFrame, build, sample, neighbours, n_random: int = 20, seed: int = SEED) -> list[dict]:
+    """Random search, then a grid around the random winner, all on the same cached folds.
+
+    A refine candidate equal to an already scored one reuses its scores,
+    since folds and seeds are fixed.
+    """
+    rng = random.Random(seed)
+    first = [sample(rng) for _ in range(n_random)]
+    random_trials = cross_validate(folded, first, build)
+    for t in random_trials:
+        t["stage"] = "random"
+    best = first[_best(random_trials)["candidate"]]
+    seen = {json.dumps(c, sort_keys=True): t for c, t in zip(first, random_trials)}
+    grid = neighbours(best)
+    fresh = [c for c in grid if json.dumps(c, sort_keys=True) not in seen]
+    fresh_trials = cross_validate(folded, fresh, build) if fresh else []
+    scored = dict(zip((json.dumps(c, sort_keys=True) for c in fresh), fresh_trials))
+    out = list(random_trials)
+    for c in grid:
+        key = json.dumps(c, sort_keys=True)
+        t = dict(scored.get(key) or seen[key])
+        t.update({"candidate": len(out), "stage": "refine", "params": {k: str(v) for k, v in c.items()}})
+        out.append(t)
+    return out
+
+
+def refine_search_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random then refined search of boosted trees on the campaign table by 5-fold ROC AUC."""
+    rows = labelled_rows(spark, data_dir)
+    folded = stratified_folds(rows, "label", "row_id", K_FOLDS, SEED).persist()
+    trials = refine_search(folded, lambda p: Pipeline(stages=ordinal_stages() + [gbt(p)]),
+                           boosting_space, boosting_neighbours)
+    folded.unpersist()
+    return spark.createDataFrame([(t["candidate"], t["stage"], t["params"], t["mean_score"], t["std_score"])
+                                  for t in trials],
+                                 "candidate int, stage string, params map<string,string>, mean_auc double, std_auc double")

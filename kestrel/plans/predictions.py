@@ -21,9 +21,17 @@ BASELINE_MODEL = "majority_baseline"
 MAX_POOL = 24
 
 
-def prediction_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction log with copies removed: one row per (model, doc_id)."""
-    return read_table(spark, data_dir, "prediction_log").dropDuplicates(["model", "doc_id"])
+def prediction_units(spark: SparkSession, data_dir: str, by_doc: bool = False) -> DataFrame:
+    """The prediction log with copies removed: one row per (model, doc_id).
+
+    With ``by_doc`` the log is hash-partitioned by document first; that one
+    shuffle then serves both the de-duplication and any later per-document
+    grouping or join (a document holds at most one row per model).
+    """
+    log = read_table(spark, data_dir, "prediction_log")
+    if by_doc:
+        log = log.repartition("doc_id")
+    return log.dropDuplicates(["model", "doc_id"])
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +133,7 @@ from r group by 1, 2
 
 def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wrong prediction with its confidence and the headline's length."""
-    log = prediction_units(spark, data_dir).where(F.col("predicted") != F.col("actual"))
+    log = prediction_units(spark, data_dir, by_doc=True).where(F.col("predicted") != F.col("actual"))
     h = read_table(spark, data_dir, "headlines")
     lens = h.select("doc_id", *length_columns(F.col("news_title"))).select("doc_id", "n_words", "n_chars")
     conf = F.greatest(F.col("prob_positive"), 1 - F.col("prob_positive"))
@@ -193,7 +201,7 @@ from units group by model
 
 def hard_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority label per document over all logged models (ties to -1), with the winning share."""
-    log = prediction_units(spark, data_dir)
+    log = prediction_units(spark, data_dir, by_doc=True)
     votes = log.groupBy("doc_id").agg(
         F.max("actual").alias("actual"),
         F.count_if(F.col("predicted") == 1).alias("_pos"),
@@ -215,7 +223,7 @@ select doc_id, actual, case when pos > neg then 1 else -1 end as predicted, vote
 
 def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean positive probability per document over models that give one; label 1 above 0.5."""
-    log = prediction_units(spark, data_dir).where(F.col("prob_positive").isNotNull())
+    log = prediction_units(spark, data_dir, by_doc=True).where(F.col("prob_positive").isNotNull())
     agg = log.groupBy("doc_id").agg(F.avg("prob_positive").alias("mean_prob"),
                                     F.count(F.lit(1)).cast("int").alias("members"))
     return agg.select("doc_id", "mean_prob",
@@ -238,7 +246,7 @@ def ensemble_subset_search(spark: SparkSession, data_dir: str, sizes=(7, 9)) ->
     pool size, not the data, so every subset is scored on that small table
     without refitting or re-reading the log per subset.
     """
-    log = prediction_units(spark, data_dir).where(F.col("model") != BASELINE_MODEL)
+    log = prediction_units(spark, data_dir, by_doc=True).where(F.col("model") != BASELINE_MODEL)
     models = sorted(r["model"] for r in log.select("model").distinct().limit(MAX_POOL + 1).collect())
     if len(models) > MAX_POOL:
         raise ValueError(f"more than {MAX_POOL} models in the pool")

@@ -115,3 +115,26 @@ def read_workbooks(spark: SparkSession, pattern: str) -> DataFrame:
             yield pd.DataFrame(out, columns=[f.name for f in WORKBOOK_SCHEMA.fields])
 
     return files.mapInPandas(parse, WORKBOOK_SCHEMA)
+
+
+TRIAL_FILE_SCHEMA = T.StructType([
+    T.StructField("parameters", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("metrics", T.StructType([
+        T.StructField("mean_score", T.DoubleType()), T.StructField("std_score", T.DoubleType()),
+        T.StructField("scores", T.ArrayType(T.DoubleType()))])),
+    T.StructField("_corrupt_record", T.StringType()),
+])
+
+
+def read_trials(spark: SparkSession, pattern: str, schema: T.StructType = TRIAL_FILE_SCHEMA) -> DataFrame:
+    """Trial records from result files holding either one object or a list of objects.
+
+    Files are parsed whole (``multiLine``); a top-level list yields one row per
+    element.  Records that do not parse land in ``_corrupt_record`` and are
+    dropped, together with whole malformed files, which is how a partly
+    written result file is skipped.
+    """
+    rows = (spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record").json(pattern)
+            .withColumn("source", F.input_file_name()))
+    return rows.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
