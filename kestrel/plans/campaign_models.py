@@ -206,7 +206,7 @@ def campaign_grid_trials(spark: SparkSession, data_dir: str, out_dir: str | None
 def random_candidates(n: int, seed: int = SEED) -> list[dict]:
     """Seeded draws of boosted-tree settings for the submitted random search."""
     rng = random.Random(seed)
-    return [{"n_estimators": rng.randint(20, 60), "max_depth": rng.randint(2, 5),
+    return [{"n_estimators": rng.randint(10, 30), "max_depth": rng.randint(2, 4),
              "learning_rate": round(rng.uniform(0.05, 0.3), 4), "subsample": round(rng.uniform(0.7, 1.0), 4)}
             for _ in range(n)]
 
