@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import DenseVector, SparseVector, VectorUDT, Vectors
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
@@ -132,13 +132,3 @@ def tfidf_model(vocab_rows, n_docs: int, input_col: str, output_col: str = "feat
     stages.append(ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=tf_col, outputCol="_tfidf"))
     stages.append(Normalizer(p=2.0, inputCol="_tfidf", outputCol=output_col))
     return PipelineModel(stages)
-
-
-def drop_work_columns(df: DataFrame) -> DataFrame:
-    return df.drop("_tf", "_ltf", "_tfidf")
-
-
-__all__ = [
-    "term_frequencies", "vocabulary", "fold_vocabularies", "smoothed_idf", "tfidf_long",
-    "tfidf_model", "LogScaledTF", "Pipeline", "drop_work_columns",
-]

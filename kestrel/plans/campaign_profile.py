@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.stats import chi2_upper_tail
 from kestrel.operators import clean
 from kestrel.operators.clean import finite_or_null, is_missing, long_form
-from kestrel.plans.campaign_prep import _cat_long_sql, _numeric_long_sql, labelled_campaign, response_label
+from kestrel.plans.campaign_prep import _cat_long_sql, labelled_campaign
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_json, write_parquet
 from kestrel.sources.tables import (
