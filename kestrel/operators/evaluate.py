@@ -113,15 +113,55 @@ def score_counts(df: DataFrame, by: list[str], actual: str, score: str, positive
         F.count_if(F.col(actual) != F.lit(positive)).alias("neg"))
 
 
+ROC_BUCKETS = 1024
+
+
+def _grouped(df: DataFrame, by: list[str]):
+    """Group columns to use, adding a constant group when none is given."""
+    if by:
+        return df, list(by), list(by)
+    return df.withColumn("_all", F.lit(0)), ["_all"], []
+
+
+def below_sums(counts: DataFrame, by: list[str], score: str, cols: list[str],
+               buckets: int = ROC_BUCKETS) -> DataFrame:
+    """Add ``<col>_below``: the sum of ``col`` over strictly smaller scores of the same group.
+
+    A single ordered window over all distinct scores of a group would run
+    in one task.  Scores are instead cut into ``buckets`` equal ranges per
+    group; sums over earlier buckets come from the small (group, bucket)
+    table, and only the running sum inside a bucket needs an ordered window,
+    partitioned by (group, bucket).
+    """
+    bounds = counts.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
+    span = F.col("_hi") - F.col("_lo")
+    bucket = F.when(span > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / span * buckets),
+                                      F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+    # One row per group, so the bounds are broadcast.
+    keyed = counts.join(F.broadcast(bounds), by, "inner").withColumn("_b", bucket).drop("_lo", "_hi")
+    per_bucket = keyed.groupBy(*by, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*by, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}")
+                                             for c in cols])
+    inside = Window.partitionBy(*by, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    out = keyed.join(offsets, [*by, "_b"], "inner")
+    for c in cols:
+        out = out.withColumn(f"{c}_below", F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0)))
+    return out.drop("_b", *[f"_o_{c}" for c in cols])
+
+
 def roc_curve(df: DataFrame, by: list[str], actual: str, score: str, positive=1) -> DataFrame:
     """TPR and FPR at every distinct score threshold (score >= threshold is positive)."""
+    df, by, keep = _grouped(df, by)
     counts = score_counts(df, by, actual, score, positive)
-    down = Window.partitionBy(*by).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*by)
-    return counts.select(
-        *by, F.col(score).alias("threshold"),
-        F.try_divide(F.sum("neg").over(down), F.sum("neg").over(whole)).alias("fpr"),
-        F.try_divide(F.sum("pos").over(down), F.sum("pos").over(whole)).alias("tpr"))
+    totals = counts.groupBy(*by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+    below = below_sums(counts, by, score, ["pos", "neg"])
+    # One row per group, so the totals are broadcast.
+    joined = below.join(F.broadcast(totals), by, "inner")
+    return joined.select(
+        *keep, F.col(score).alias("threshold"),
+        F.try_divide(F.col("_N") - F.col("neg_below"), F.col("_N")).alias("fpr"),
+        F.try_divide(F.col("_P") - F.col("pos_below"), F.col("_P")).alias("tpr"))
 
 
 def roc_auc(df: DataFrame, by: list[str], actual: str, score: str, positive=1) -> DataFrame:
@@ -131,11 +171,11 @@ def roc_auc(df: DataFrame, by: list[str], actual: str, score: str, positive=1) -
     there beat every negative with a lower score and tie with the negatives
     at that score.
     """
+    df, by, keep = _grouped(df, by)
     counts = score_counts(df, by, actual, score, positive)
-    below = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    pairs = counts.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    pairs = below_sums(counts, by, score, ["neg"])
     agg = pairs.groupBy(*by).agg(
-        F.sum(F.col("pos") * F.col("_neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("_u"),
+        F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("_u"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
-    return agg.select(*by, auc.alias("auc"))
+    return agg.select(*keep, auc.alias("auc"))
