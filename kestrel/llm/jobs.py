@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, decontaminate, quality, simhash, suffix_dedup
+from kestrel.llm import (
+    bpe, decontaminate, html_extract, license_scan, lm_score, quality, simhash, suffix_dedup, token_shards,
+)
+from kestrel.session import run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +50,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards in training order; returns the place of every sequence."""
+    return token_shards.write_training_order(_table(spark, data_dir, "documents"), run_dir(spark, "token-shards"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return license_scan.find_licenses(_table(spark, data_dir, "documents"), license_scan.license_templates(spark))
+
+
+def model_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by how much more it reads like documents labelled good than like the corpus."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    good = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return lm_score.score_documents(docs, lm_score.fit_difference(docs, docs.join(good, "doc_id", "left_semi")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_extract.extract_pages(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
