@@ -28,8 +28,6 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_VOCABULARY = 1 << 18
-
 
 def term_frequencies(df: DataFrame, key: str, tokens: str, extra: list[str] | None = None) -> DataFrame:
     """``(key, *extra, term, tf)``: occurrences of each term per document."""
@@ -43,17 +41,16 @@ def vocabulary(tf: DataFrame, n_docs: int, min_df: int = 1, max_df: float = 1.0,
     """Document frequency and corpus count per term, pruned and ranked.
 
     Keeps terms with ``doc_freq >= min_df`` and ``doc_freq / n_docs <= max_df``,
-    then the ``max_features`` highest corpus counts, ties by term.
+    then the ``max_features`` highest corpus counts, ties by term; None keeps every term.
     """
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"),
                                    F.sum("tf").alias("corpus_count"))
     stats = stats.where((F.col("doc_freq") >= min_df) & (F.col("doc_freq") <= F.lit(max_df) * F.lit(n_docs)))
-    cap = max_features or MAX_VOCABULARY
-    # A distributed top-k (each partition keeps its best ``cap`` before the merge), then the
-    # positions over the at most ``cap`` survivors.
-    top = stats.orderBy(F.desc("corpus_count"), F.asc("term")).limit(cap)
     order = Window.orderBy(F.desc("corpus_count"), F.asc("term"))
-    return top.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
+    if max_features:
+        # A distributed top-k: each partition keeps its best terms before the merge.
+        stats = stats.orderBy(F.desc("corpus_count"), F.asc("term")).limit(max_features)
+    return stats.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
 
 
 def fold_vocabularies(tf: DataFrame, fold_docs: DataFrame, k: int, min_df: int = 1,
@@ -78,10 +75,11 @@ def fold_vocabularies(tf: DataFrame, fold_docs: DataFrame, k: int, min_df: int =
     stats = stats.where((F.col("doc_freq") >= min_df) &
                         (F.col("doc_freq") <= F.lit(max_df) * F.col("n_docs")))
     order = Window.partitionBy("train_of").orderBy(F.desc("corpus_count"), F.asc("term"))
-    cap = max_features or MAX_VOCABULARY
-    # Filtering on the row number itself lets the optimizer cut each fold's top-k before the shuffle.
-    return (stats.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= cap)
-            .withColumn("index", (F.col("_rn") - 1).cast("int")).drop("_rn")
+    ranked = stats.withColumn("_rn", F.row_number().over(order))
+    if max_features:
+        # Filtering on the row number itself lets the optimizer cut each fold's top-k before the shuffle.
+        ranked = ranked.where(F.col("_rn") <= max_features)
+    return (ranked.withColumn("index", (F.col("_rn") - 1).cast("int")).drop("_rn")
             .withColumnRenamed("train_of", "fold"))
 
 

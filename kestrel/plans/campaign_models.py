@@ -238,8 +238,8 @@ def campaign_submission_scoring(spark: SparkSession, data_dir: str, out_dir: str
 # ------------------------------------------------------------------ other learners
 
 def leaf_limited_boosting_campaign(spark: SparkSession, data_dir: str, num_leaves: int = 31) -> DataFrame:
-    """300 boosted trees with at most ``num_leaves`` leaves (depth ceil(log2 leaves)), rate 0.05, subsample 0.8."""
-    depth = math.ceil(math.log2(num_leaves))
+    """300 boosted trees with at most ``num_leaves`` leaves (depth floor(log2 leaves)), rate 0.05, subsample 0.8."""
+    depth = math.floor(math.log2(num_leaves))
     params = {"n_estimators": 300, "max_depth": depth, "learning_rate": 0.05, "subsample": 0.8}
     model = Pipeline(stages=ordinal_stages() + [gbt(params)]).fit(labelled_rows(spark, data_dir))
     test = read_table(spark, data_dir, "campaign_test")

@@ -105,7 +105,7 @@ def token_filter(tokens: Column, stopwords: list[str], max_words: int = 100) ->
     stop = tx.str_array(stopwords)
 
     def keep(t):
-        return ((t.rlike(r"^[a-z]+(_[a-z]+)*$") & ~F.array_contains(stop, t))
+        return ((t.rlike(r"^\p{L}+(_\p{L}+)*$") & ~F.array_contains(stop, t))
                 | t.rlike(r"^\d+(\.\d+)?$") | t.rlike(r"^[$%]$"))
 
     return F.filter(first, keep)

@@ -18,7 +18,6 @@ from kestrel.sources.tables import read_table
 _KEY = r'"((?:[^"\\]|\\.)*)"\s*:\s*(?:"(?:[^"\\]|\\.)*"|[^,}\s]+)'
 _VALUE = r'"(?:[^"\\]|\\.)*"\s*:\s*("(?:[^"\\]|\\.)*"|[^,}\s]+)'
 _NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
-MAX_PARAM_NAMES = 1000
 
 
 def param_entries(params: Column) -> Column:
@@ -85,7 +84,7 @@ def trial_fold_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
                            F.struct("mean_score", "std_score", "scores").alias("metrics"))
     write_json(nested, base + "/trials_json", single_file=False)
     names = [r["k"] for r in trials.select(F.explode(F.json_object_keys("params")).alias("k")).distinct()
-             .orderBy("k").limit(MAX_PARAM_NAMES).collect()]
+             .orderBy("k").collect()]
     as_map = trials.withColumn("params", F.map_from_entries(F.transform(
         param_entries(F.col("params")), lambda s: F.struct(s["key"], value_text(s["raw"])))))
     wide = flatten_trials(as_map.select("trial_id", "task", "model", "search", "feature_set", "status", "params",

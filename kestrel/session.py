@@ -8,6 +8,7 @@ a laptop) gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -78,10 +79,19 @@ def checkpoint(df, eager: bool = True):
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where the model ``name`` trained on the tables in ``data_dir`` is kept in the shared folder."""
-    import hashlib
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "models", f"{name}-{digest}")
+    """Where the model ``name`` trained on the tables in ``data_dir`` is kept.
+
+    The folder is the same for every session with the same
+    ``spark.checkpoint.dir``.  Its name follows the tables' names, sizes and
+    times, so changed tables never meet an old model.
+    """
+    base = shared_dir(spark)
+    base = _strip_scheme(spark.conf.get("spark.checkpoint.dir", None) or base)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    tables = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    version = sorted(f"{t.getPath().getName()} {t.getLen()} {t.getModificationTime()}" for t in tables)
+    digest = hashlib.sha1("\n".join([data_dir.rstrip("/"), *version]).encode()).hexdigest()[:12]
+    return os.path.join(base, "models", f"{name}-{digest}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -71,3 +71,31 @@ def test_ngrams(spark):
 def test_natural_sort_key(spark):
     assert one(spark, "vg2", natural_sort_key(F.col("t"))) == "vg002"
     assert one(spark, "vh17x1234", natural_sort_key(F.col("t"))) == "vh017x1234"
+
+
+def test_accented_words_pass_the_token_filter(spark):
+    from kestrel.plans.headline_text import token_filter
+    df = spark.createDataFrame([(["société", "the", "up_over", "12.5", "a1", "$"],)], "t array<string>")
+    assert df.select(token_filter(df["t"], ["the"]).alias("x")).first()["x"] == ["société", "up_over", "12.5", "$"]
+
+
+def test_subword_pieces_stand_once(spark):
+    from kestrel.plans.sentiment_models import subword_terms
+    df = spark.createDataFrame([("to",)], "t string")
+    assert sorted(df.select(subword_terms(df["t"]).alias("x")).first()["x"]) == ["<to", "<to>", "to", "to>"]
+
+
+def test_vocabulary_without_a_limit_keeps_every_term(spark):
+    from kestrel.operators.features import vocabulary
+    tf = spark.createDataFrame([(1, "a", 3), (1, "b", 2), (2, "c", 1)], "doc_id int, term string, tf int")
+    assert {r["term"] for r in vocabulary(tf, 2).collect()} == {"a", "b", "c"}
+    assert {r["term"] for r in vocabulary(tf, 2, max_features=2).collect()} == {"a", "b"}
+
+
+def test_model_folder_is_stable_and_follows_the_tables(spark, tmp_path):
+    from kestrel.session import model_path
+    (tmp_path / "a.parquet").write_text("x")
+    first = model_path(spark, str(tmp_path), "m")
+    assert first == model_path(spark, str(tmp_path), "m") and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+    (tmp_path / "a.parquet").write_text("changed")
+    assert first != model_path(spark, str(tmp_path), "m")
