@@ -202,4 +202,5 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose score reaches the threshold, with their columns as they are."""
     scored = score_quality(docs.withColumnRenamed("score", "_own_score"), fit_quality(docs, labels))
-    return scored.where(F.col("score") >= threshold).drop("score").withColumnRenamed("_own_score", "score")
+    return scored.where(F.col("score") >= threshold).drop("score").withColumnRenamed(
+        "_own_score", "score").select(docs.columns)
