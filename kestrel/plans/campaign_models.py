@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, RandomForestClassifier,
 )
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from kestrel.operators.boosting import BoostedTrees, held_out_scores
 from kestrel.operators.clean import long_form
 from kestrel.operators.evaluate import roc_auc
 from kestrel.operators.prep import OneHotPreparation, OrdinalPreparation
@@ -68,6 +69,14 @@ def fold_auc(folded: DataFrame, f: int, pipeline: Pipeline) -> float:
     return float(row[0]["auc"]) if row and row[0]["auc"] is not None else float("nan")
 
 
+def trial(candidate: int, params: dict, scores: list, error: str | None) -> dict:
+    """Record of one candidate of a search; scores are kept only where no fold failed."""
+    ok = error is None
+    return {"candidate": candidate, "params": {k: str(v) for k, v in params.items()},
+            "status": "ok" if ok else "failed", "error": error, "scores": scores if ok else None,
+            "mean_score": float(np.mean(scores)) if ok else None, "std_score": float(np.std(scores)) if ok else None}
+
+
 def cross_validate(folded: DataFrame, candidates: list[dict], build) -> list[dict]:
     """Five-fold AUC of each candidate; a candidate whose fit fails is recorded as failed."""
     jobs = [(i, f) for i in range(len(candidates)) for f in range(K_FOLDS)]
@@ -81,17 +90,33 @@ def cross_validate(folded: DataFrame, candidates: list[dict], build) -> list[dic
 
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         results = list(pool.map(run, jobs))
-    trials = []
-    for i, params in enumerate(candidates):
-        scores = [r[2] for r in sorted(results, key=lambda r: r[1]) if r[0] == i]
-        errors = [r[3] for r in results if r[0] == i and r[3]]
-        ok = not errors
-        trials.append({"candidate": i, "params": {k: str(v) for k, v in params.items()},
-                       "status": "ok" if ok else "failed", "error": errors[0] if errors else None,
-                       "scores": scores if ok else None,
-                       "mean_score": float(np.mean(scores)) if ok else None,
-                       "std_score": float(np.std(scores)) if ok else None})
-    return trials
+    return [trial(i, params, [r[2] for r in sorted(results, key=lambda r: r[1]) if r[0] == i],
+                  next((r[3] for r in results if r[0] == i and r[3]), None))
+            for i, params in enumerate(candidates)]
+
+
+def prepared_folds(folded: DataFrame, preparation: Estimator) -> DataFrame:
+    """All rows once per fold, prepared as that fold's training rows say; ``held_out`` marks the fold itself."""
+    def prepared(f: int) -> DataFrame:
+        return preparation.fit(folded.where(F.col("fold") != f)).transform(folded).select(
+            F.lit(f).alias("fold"), "row_id", "label", (F.col("fold") == f).alias("held_out"), "prepared")
+
+    with ThreadPoolExecutor(max_workers=K_FOLDS) as pool:
+        return checkpoint(reduce(DataFrame.unionByName, pool.map(prepared, range(K_FOLDS))))
+
+
+def boosting_trials(prepared: DataFrame, candidates: list[dict]) -> list[dict]:
+    """Five-fold AUC of boosted trees with each setting, all grown together; impossible settings fail."""
+    possible = [i for i, c in enumerate(candidates)
+                if c["n_estimators"] >= 1 and c["max_depth"] >= 1 and c["learning_rate"] > 0]
+    aucs: dict[int, dict[int, float]] = {}
+    if possible:
+        scored = checkpoint(held_out_scores(prepared, [candidates[i] for i in possible]))
+        for row in roc_auc(scored, ["candidate", "fold"], "label", "score", positive=1.0).collect():
+            aucs.setdefault(possible[row["candidate"]], {})[row["fold"]] = row["auc"]
+    return [trial(i, c, [aucs.get(i, {}).get(f) for f in range(K_FOLDS)],
+                  None if all(aucs.get(i, {}).get(f) is not None for f in range(K_FOLDS)) else "a fold has no AUC")
+            for i, c in enumerate(candidates)]
 
 
 TRIAL_SCHEMA = ("candidate int, params map<string,string>, status string, error string, "
@@ -162,7 +187,8 @@ def submission_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ boosted trees with search
 
-RESPONSE_GRID = [{"n_estimators": 40, "max_depth": d, "learning_rate": 0.2, "subsample": 1.0} for d in (3, 5)]
+RESPONSE_GRID = [{"n_estimators": n, "max_depth": d, "learning_rate": r, "subsample": 1.0}
+                 for n in (50, 100) for d in (3, 5) for r in (0.05, 0.1)]
 
 
 def campaign_response_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -174,14 +200,14 @@ def campaign_response_scoring(spark: SparkSession, data_dir: str, out_dir: str |
     base = out_dir or run_dir(spark, "campaign_response_scoring")
     rows = labelled_rows(spark, data_dir)
     folded = stratified_folds(rows, "label", "row_id", K_FOLDS, SEED).persist()
-    trials = cross_validate(folded, RESPONSE_GRID, lambda p: Pipeline(stages=ordinal_stages() + [gbt(p)]))
+    trials = boosting_trials(prepared_folds(folded, ordinal_stages()[0]), RESPONSE_GRID)
     write_trials(trials_frame(spark, trials), base, list(RESPONSE_GRID[0]))
     best = RESPONSE_GRID[_best(trials)["candidate"]]
-    model = Pipeline(stages=ordinal_stages() + [gbt(best)]).fit(rows)
+    model = Pipeline(stages=[ordinal_stages()[0], BoostedTrees(settings=json.dumps(best))]).fit(rows)
     folded.unpersist()
     model.write().overwrite().save(base + "/model")
     test = read_table(spark, data_dir, "campaign_test")
-    scored = probability_yes(PipelineModel.load(base + "/model").transform(test)).select("row_id", "probability_yes")
+    scored = PipelineModel.load(base + "/model").transform(test).select("row_id", "probability_yes")
     scored = checkpoint(scored)
     write_scores(scored, base + "/scores", "probability")
     return scored
@@ -196,7 +222,7 @@ def campaign_grid_trials(spark: SparkSession, data_dir: str, out_dir: str | None
     base = out_dir or run_dir(spark, "campaign_grid_trials")
     rows = labelled_rows(spark, data_dir)
     folded = stratified_folds(rows, "label", "row_id", K_FOLDS, SEED).persist()
-    trials = cross_validate(folded, GRID, lambda p: Pipeline(stages=ordinal_stages() + [gbt(p)]))
+    trials = boosting_trials(prepared_folds(folded, ordinal_stages()[0]), GRID)
     folded.unpersist()
     df = checkpoint(trials_frame(spark, trials))
     write_trials(df, base, list(GRID[0]))
@@ -206,7 +232,7 @@ def campaign_grid_trials(spark: SparkSession, data_dir: str, out_dir: str | None
 def random_candidates(n: int, seed: int = SEED) -> list[dict]:
     """Seeded draws of boosted-tree settings for the submitted random search."""
     rng = random.Random(seed)
-    return [{"n_estimators": rng.randint(10, 30), "max_depth": rng.randint(2, 4),
+    return [{"n_estimators": rng.randint(20, 60), "max_depth": rng.randint(2, 5),
              "learning_rate": round(rng.uniform(0.05, 0.3), 4), "subsample": round(rng.uniform(0.7, 1.0), 4)}
             for _ in range(n)]
 
@@ -217,18 +243,19 @@ def campaign_submission_scoring(spark: SparkSession, data_dir: str, out_dir: str
     rows = submission_training_rows(spark, data_dir)
     folded = stratified_folds(rows, "label", "row_id", K_FOLDS, SEED).persist()
     candidates = random_candidates(20)
-    trials = cross_validate(folded, candidates, lambda p: Pipeline(stages=one_hot_stages() + [gbt(p)]))
+    trials = boosting_trials(prepared_folds(folded, one_hot_stages()[0]), candidates)
     best = _best(trials)
     write_json(spark.createDataFrame([(json.dumps(candidates[best["candidate"]]), best["scores"],
                                        best["mean_score"], best["std_score"])],
                                      "params string, scores array<double>, mean_score double, std_score double"),
                base + "/best")
-    model = Pipeline(stages=one_hot_stages() + [gbt(candidates[best["candidate"]])]).fit(rows)
+    model = Pipeline(stages=[one_hot_stages()[0], BoostedTrees(
+        settings=json.dumps(candidates[best["candidate"]]))]).fit(rows)
     folded.unpersist()
     model.write().overwrite().save(base + "/model")
     reloaded = PipelineModel.load(base + "/model")
     test = read_table(spark, data_dir, "campaign_test")
-    scored = probability_yes(reloaded.transform(test)).select(
+    scored = reloaded.transform(test).select(
         "row_id", F.when(F.col("probability_yes") >= 0.5, 1).otherwise(0).alias("prediction"), "probability_yes")
     scored = checkpoint(scored)
     write_scores(scored, base + "/scores", "prediction")
