@@ -188,7 +188,7 @@ def submission_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ boosted trees with search
 
 RESPONSE_GRID = [{"n_estimators": n, "max_depth": d, "learning_rate": r, "subsample": 1.0}
-                 for n in (50, 100) for d in (3, 5) for r in (0.05, 0.1)]
+                 for n in (20, 40) for d in (3, 5) for r in (0.1, 0.2)]
 
 
 def campaign_response_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
