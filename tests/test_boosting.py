@@ -39,6 +39,13 @@ def test_scores_do_not_depend_on_held_out_labels(rows):
     assert a == pytest.approx(b)
 
 
+def test_fewer_trees_are_the_first_of_more(rows):
+    short = SETTING | {"n_estimators": 3}
+    together = held_out_scores(rows, [short, SETTING]).where("candidate = 0")
+    a, b = ({r["row_id"]: r["score"] for r in t.collect()} for t in (together, held_out_scores(rows, [short])))
+    assert len(a) == 600 and a == pytest.approx(b)
+
+
 def test_impossible_setting_fails_alone(rows):
     good, bad = boosting_trials(rows, [SETTING, SETTING | {"max_depth": 0}])
     assert good["status"] == "ok" and len(good["scores"]) == 5
