@@ -46,6 +46,12 @@ def test_fewer_trees_are_the_first_of_more(rows):
     assert len(a) == 600 and a == pytest.approx(b)
 
 
+def test_folds_may_differ_in_their_features(rows):
+    narrow = rows.withColumn("prepared", F.when(F.col("fold") == 1, F.slice("prepared", 1, 1)).otherwise(F.col("prepared")))
+    scored = held_out_scores(narrow, [SETTING | {"n_estimators": 2}])
+    assert scored.where("score between 0 and 1").count() == 600
+
+
 def test_impossible_setting_fails_alone(rows):
     good, bad = boosting_trials(rows, [SETTING, SETTING | {"max_depth": 0}])
     assert good["status"] == "ok" and len(good["scores"]) == 5
