@@ -175,11 +175,11 @@ def read_definition(spark: SparkSession, path: str | None = None) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Encode every whole ``text`` and decode the ids again.
+def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, decode: bool = True) -> DataFrame:
+    """Encode every whole ``text`` and, unless ``decode`` is false, decode the ids again.
 
     Returns the other columns of ``docs`` with ``n_tokens`` (long), ``ids``
-    (little-endian unsigned 32-bit integers) and ``decoded`` (string); columns
+    (little-endian unsigned 32-bit integers) and ``decoded`` (string, null if not asked for); columns
     that had these names are replaced.  A null text counts as empty and has
     no ids.  Rows, repeated ones too, stay as they are; an empty table gives
     an empty table.
@@ -198,7 +198,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
                 found = encoder.encode(text or "")
                 counts.append(len(found))
                 ids.append(np.array(found, "<u4").tobytes())
-                decoded.append(encoder.decode(found))
+                decoded.append(encoder.decode(found) if decode else None)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()),
                  pa.array(decoded, pa.string())], names=schema.names)

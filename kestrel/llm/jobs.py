@@ -53,8 +53,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as token shards in training order; returns the place of every sequence."""
-    return token_shards.write_training_order(_table(spark, data_dir, "documents"), run_dir(spark, "token-shards"))
+    """Write the token ids of all documents as shards in training order; returns the place of every sequence."""
+    encoded = bpe.encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), decode=False)
+    return token_shards.write_training_order(encoded, run_dir(spark, "token-shards"))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,13 +185,16 @@ def test_target_texts_score_higher(spark, odd, empty):
 def test_training_order_round_trip(odd, empty, tmp_path):
     for n in (1, 2, 7, 1000):
         assert sorted(token_shards.training_slots(np.arange(n), n, 3).tolist()) == list(range(n))
-    index = token_shards.write_training_order(odd, str(tmp_path / "a"), length=64, per_shard=50)
+    encoded = bpe.encode_documents(odd, decode=False)
+    index = token_shards.write_training_order(encoded, str(tmp_path / "a"), length=64, per_shard=50)
     n = index.count()
     data = token_shards.read_sequences(str(tmp_path / "a"), 0, n + 9, 64, 50)
     assert len(data) == n and (token_shards.read_sequences(str(tmp_path / "a"), 60, 70, 64, 50) == data[60:130]).all()
-    text = data[token_shards.training_slots(np.arange(n), n, 1)].tobytes().replace(b"\xfe", b"")
-    assert sorted(text.split(b"\xff")[:-1]) == sorted((r["text"] or "").encode() for r in odd.collect())
-    assert token_shards.write_training_order(empty, str(tmp_path / "b")).count() == 0
+    ids = data[token_shards.training_slots(np.arange(n), n, 1)].ravel()
+    ids = ids[ids != token_shards.PADDING]
+    found = np.split(ids, np.flatnonzero(ids == token_shards.END_OF_TEXT) + 1)
+    assert sorted(d[:-1].tolist() for d in found[:-1]) == sorted(np.frombuffer(r["ids"], "<u4").tolist() for r in encoded.collect())
+    assert token_shards.write_training_order(bpe.encode_documents(empty), str(tmp_path / "b")).count() == 0
 
 
 def test_minimum_cut_equals_brute_force():
