@@ -10,7 +10,7 @@ within one stretch of text as long as two templates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.columns import computed_once
@@ -30,6 +30,16 @@ TEMPLATES = [
     ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
                 "version 3 of the License, or (at your option) any later version"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+                "version 2 of the License, or (at your option) any later version"),
+    ("LGPL-2.0", "under the terms of the GNU Library General Public License as published by the Free Software Foundation; "
+                 "either version 2 of the License, or (at your option) any later version"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License, or (at your option) any later version"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -72,7 +82,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``license``, ``place`` (the stretch's first matching
     shingle, give or take one) and ``containment``, one row per document and
-    licence: the best of its templates.  Of notices that match at one place only the closest counts.  Letters other than a-z and all marks
+    licence: the best of its templates.  Of notices that begin or end at one place only the closest counts.  Letters other than a-z and all marks
     part words.  Null and short texts hold nothing, templates under five words match
     nothing, and repeated rows count once.  ``templates`` is a list of
     notices that every task reads whole; its size doesn't follow the corpus.
@@ -84,11 +94,13 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     stretch = F.floor(F.col("place") / (F.col("size") + 1))
     verified = met.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))).groupBy(
         "doc_id", "license", "template", "size", "stretch").agg(
-        F.count_distinct("band").alias("n"), F.min("place").alias("place"))
+        F.count_distinct("band").alias("n"), F.min("place").alias("place"), F.max("place").alias("last"))
     verified = verified.withColumn("containment", F.col("n") / F.col("size")).where(F.col("containment") >= CONTAINMENT)
-    # Notices that differ in a word meet at the same place: the closest one counts.
-    verified = verified.groupBy("doc_id", "place").agg(
-        F.max_by("license", F.struct("containment", "n")).alias("license"), F.max("containment").alias("containment"))
+    # Notices that differ in a word meet at the same place, or end there where a stretch cuts off their beginning.
+    rank = F.struct("containment", "n", "license")
+    closest = lambda side: F.max(rank).over(Window.partitionBy("doc_id", side)) == rank
+    verified = verified.select("*", closest("place").alias("first_here"), closest("last").alias("last_here")).where(
+        "first_here and last_here")
     return verified.groupBy("doc_id", "license").agg(
         F.min_by("place", F.struct(-F.col("containment"), "place")).alias("place"),
         F.max("containment").alias("containment"))

@@ -170,6 +170,18 @@ def test_licence_notices(spark, odd, empty):
     assert license_scan.find_licenses(odd, templates).count() == license_scan.find_licenses(empty, templates).count() == 0
 
 
+def test_gnu_notices_are_told_apart_wherever_they_stand(spark):
+    notice = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+              "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    kinds = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.0": ("Library ", "2"), "LGPL-2.1": ("Lesser ", "2.1"),
+             "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+    cases = [(name, before) for name in kinds for before in range(60)]
+    docs = spark.createDataFrame([(i, prose(i, before) + " " + notice.format(*kinds[name]) + " " + prose(-i, 40))
+                                  for i, (name, before) in enumerate(cases)], "doc_id long, text string")
+    found = license_scan.find_licenses(docs, license_scan.license_templates(spark)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
 def test_target_texts_score_higher(spark, odd, empty):
     r = random.Random(2)
     say = lambda words: " ".join(r.choice(words) for _ in range(80))
