@@ -5,8 +5,9 @@ rest, so a passage with some words replaced still shares seeds with its
 source.  Training texts send on only the seeds that a bitmap of the
 benchmark's seeds lets through; these are joined with the benchmark by
 hash.  Each hit carries the words around it, which are then compared place
-by place: a stretch of ``STRETCH`` words, or a whole shorter item, has to
-agree in 80% of them.
+by place: a stretch of ``STRETCH`` words or more, or a whole shorter item, has
+to agree in 80% of them.  A stretch of twice that length has a half that agrees
+as well as the whole, so only shorter ones are compared.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from kestrel.session import checkpoint
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 4, 6, 7))
 STRETCH = 13
 SIMILARITY = 0.8
-_AROUND = np.arange(1 - STRETCH, STRETCH + max(map(max, SEEDS)))
+LONGEST = 2 * STRETCH - 1
+_AROUND = np.arange(1 - LONGEST, LONGEST + max(map(max, SEEDS)))
 
 
 def seed_hashes(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -70,10 +72,11 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, width)
                       for c in ("context", "item_context"))
-        same = np.cumsum(np.pad(own == other, ((0, 0), (1, 0))), axis=1)
-        best = (same[:, STRETCH:] - same[:, :-STRETCH]).max(axis=1)
-        size = np.minimum(batch.column("item_words").to_numpy(), STRETCH)
-        share = best / size
+        same = np.cumsum(np.pad(own == other, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+        best = lambda length: (same[:, length:] - same[:, :-length]).max(axis=1)
+        share = best(STRETCH) / np.minimum(batch.column("item_words").to_numpy(), STRETCH)
+        for length in range(STRETCH + 1, LONGEST + 1):
+            share = np.maximum(share, best(length) / length)
         good = pa.array(share >= SIMILARITY)
         yield pa.RecordBatch.from_arrays(
             [batch.column(c).filter(good) for c in ("doc_id", "item_id", "place")] + [pa.array(share).filter(good)],

@@ -134,6 +134,22 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, odd, empty):
     assert decontaminate.contaminated(empty, items).count() == decontaminate.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_passages_are_found_with_a_fifth_of_their_words_replaced(spark):
+    r = random.Random(4)
+    items, rows = [], []
+    for i in range(220):
+        n = 15 + i % 11
+        words = prose(1000 + i, n).split()
+        items.append((i, " ".join(words)))
+        # Every fifth word, so that whole items agree in 80% but few of their parts do.
+        for at in range(r.choice([2, 3, 4]) if n % 5 == 0 else 4, n, 5):
+            words[at] = "other"
+        rows.append((i, prose(i, 50) + " " + " ".join(words) + " " + prose(-i, 50)))
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(220)}
+
+
 def test_quality_on_held_out_texts(spark, odd, empty):
     good = [(i, prose(i, 60), 1) for i in range(300)]
     bad = [(1000 + i, prose(i, 60).upper().replace(" ", "!! "), 0) for i in range(100)]
