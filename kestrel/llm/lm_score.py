@@ -1,14 +1,15 @@
 """Language-model scores of documents by cross-entropy difference.
 
-Two bigram models, one of the target texts and one of all texts, share a
-vocabulary and a list of bigrams and are smoothed alike, so a token's two losses differ only by the texts
-that the models have seen.  A document's score is the mean difference: above
-0 it reads more like the target than like the corpus.
-
-Every text is counted.  The vocabulary takes the words, and the models the
-bigrams, that make up a fixed share of all tokens, which bounds how many
-there can be at any corpus size.  Other words are one unknown word, and other
-bigrams fall back on their last word.
+Two bigram models, one of the target texts and one of all texts, are smoothed
+alike, so a token's two losses differ only by the texts that the models have
+seen.  A document's score is the mean difference: above 0 it reads more like
+the target than like the corpus.
+
+Every word and every bigram is counted and kept.  The counts lie in the shared
+folder, in files by hash range whose number follows the corpus.  Texts are read
+in slices.  A slice names each of its words and bigrams once, so a frequent one
+weighs no more than a rare one when they are dealt by hash, and gets back their
+counts in a file of its own.
 """
 
 from __future__ import annotations
@@ -18,107 +19,203 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.arrays import pieces, words
-from kestrel.session import checkpoint
+from kestrel.llm.arrays import mix, pieces, words
+from kestrel.session import run_dir
 
-#: Least share of all tokens for a word, and for a bigram: at most 2^17 words and 2^20 bigrams.
-WORD_SHARE, BIGRAM_SHARE = 2.0 ** -17, 2.0 ** -20
 BIGRAM_WEIGHT = 0.7
 SMOOTHING = 0.5
+#: Bytes of text in a slice, and for each hash range.
+SLICE_BYTES, RANGE_BYTES = 1 << 23, 1 << 25
+LEAST_RANGES = 32
+#: Stands before the first word of a text.  Keys of words are even, those of bigrams odd.
+BEGIN = np.uint64(0)
+_REQUEST = "part int, slice int, range int, target boolean, keys binary, counts binary"
 
 
 @dataclass
 class DifferenceModel:
-    """Losses of words and bigrams under both models, in columns target and background."""
+    """Where the counts lie, and the number of tokens (target, all) and of different words."""
 
-    vocabulary: np.ndarray
-    word_losses: np.ndarray
-    bigrams: np.ndarray
-    bigram_losses: np.ndarray
+    folder: str
+    log_ranges: int
+    tokens: np.ndarray
+    n_words: int
 
-    def losses(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Number of tokens and summed losses of each text."""
-        codes, tokens, offsets = encode_bigrams(column, self.vocabulary)
-        losses = self.word_losses[tokens]
-        if len(self.bigrams):
-            at = np.minimum(np.searchsorted(self.bigrams, codes), len(self.bigrams) - 1)
-            known = self.bigrams[at] == codes
-            losses[known] = self.bigram_losses[at[known]]
-        sums = np.concatenate([np.zeros((1, 2)), np.cumsum(losses, axis=0)])
-        return np.diff(offsets), sums[offsets[1:]] - sums[offsets[:-1]]
+    def losses(self, counts: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Losses of tokens under both models, from the counts of their words, of the words before and of both together."""
+        chance = (counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.n_words + 1))
+        return -np.log(BIGRAM_WEIGHT * pairs / np.maximum(before, 1) + (1 - BIGRAM_WEIGHT) * chance)
 
 
-def encode_bigrams(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of each word with the word before it, the words' numbers, and the texts' offsets.
+def _place(folder: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
 
-    The number of an unknown word is the vocabulary's size, that of a text's beginning one more.
-    """
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed planes of bytes, so that leading zeros take no room."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _save(folder: str, name: str, columns: dict[str, np.ndarray]) -> None:
+    """Write a file that appears under its name once it is whole."""
+    system, root = _place(folder)
+    draft = f"{root}/{name}.{TaskContext.get().taskAttemptId()}"
+    pq.write_table(pa.table(columns), draft, filesystem=system, compression="zstd", use_dictionary=["target", "all"],
+                   column_encoding={"keys": "DELTA_BINARY_PACKED"} if "keys" in columns else None)
+    system.move(draft, f"{root}/{name}")
+
+
+def _load(folder: str, name: str) -> dict[str, np.ndarray]:
+    system, root = _place(folder)
+    if system.get_file_info(f"{root}/{name}").type != fs.FileType.File:
+        return {"keys": np.empty(0, np.uint64), "target": np.empty(0, np.uint32), "all": np.empty(0, np.uint32)}
+    with system.open_input_file(f"{root}/{name}") as file:
+        table = pq.ParquetFile(file).read()
+    return {c: table.column(c).to_numpy() for c in table.column_names}
+
+
+def token_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the words, then of the texts' beginnings, then of the bigrams; the texts' offsets; their first words."""
     hashes, offsets = words(column)
-    size = len(vocabulary)
-    at = np.searchsorted(vocabulary, hashes)
-    known = at < size
-    known[known] = vocabulary[at[known]] == hashes[known]
-    tokens = np.where(known, at, size)
-    before = np.full(len(tokens), size + 1)
-    before[1:] = tokens[:-1]
-    before[offsets[:-1][np.diff(offsets) > 0]] = size + 1
-    return before * (size + 2) + tokens, tokens, offsets
-
-
-def _count(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts of words, or of bigrams where there is a vocabulary, for each piece of a batch."""
-    for batch in pieces(batches):
-        column = batch.column("text")
-        keys = words(column)[0].view(np.int64) if vocabulary is None else encode_bigrams(column, vocabulary)[0]
-        found, n = np.unique(keys, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
+    hashes = hashes << np.uint64(1)
+    firsts = offsets[:-1][np.diff(offsets) > 0]
+    before = np.roll(hashes, 1)
+    before[firsts] = BEGIN
+    pairs = mix(before * np.uint64(0x9FB21C651E98DF25) + hashes) | np.uint64(1)
+    return np.concatenate([hashes, np.full(len(firsts), BEGIN), pairs]), offsets, firsts
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    return enumerate(pieces(batches, limit=SLICE_BYTES))
+
+
+def _requests(batches: Iterator[pa.RecordBatch], log_ranges: int, target: bool) -> Iterator[pa.RecordBatch]:
+    """The different keys of each slice in order, as differences, with their counts there, one row for each hash range."""
+    part = TaskContext.get().partitionId()
+    for number, batch in _slices(batches):
+        keys, counts = np.unique(token_keys(batch.column("text"))[0], return_counts=True)
+        ends = np.searchsorted(keys >> np.uint64(64 - log_ranges), np.arange(1 + (1 << log_ranges), dtype=np.uint64))
+        rows = [(part, number, i, target, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b]))
+                for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b > a]
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()))],
+                ["part", "slice", "range", "target", "keys", "counts"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Save the counts of one hash range; returns its tokens and number of words."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    if not rows:
+        return
+    found = [np.cumsum(_unpacked(r["keys"]), dtype=np.uint64) for r in rows]
+    counts = np.concatenate([_unpacked(r["counts"]) for r in rows])
+    ours = np.repeat([r["target"] for r in rows], [len(keys) for keys in found])
+    keys, at = np.unique(np.concatenate(found), return_inverse=True)
+    target, every = (np.bincount(at, np.where(ours == side, counts, 0), len(keys)).astype(np.int64) for side in (True, False))
+    _save(folder, f"range-{rows[0]['range']}", {"keys": keys, "target": target, "all": every})
+    word = (keys & np.uint64(1) == 0) & (keys != BEGIN)
+    yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in (target[word].sum(), every[word].sum(), word.sum())],
+                                     ["target", "all", "words"])
 
 
 def fit_difference(docs: DataFrame, target: DataFrame) -> DifferenceModel:
     """Count the words and bigrams of all ``docs`` and of the ``target`` texts, which should be some of them."""
-    context = docs.sparkSession.sparkContext
-    count = lambda texts, known: texts.select("text").mapInArrow(
-        lambda rows: _count(rows, None if known is None else known.value), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    all_words = checkpoint(count(docs, None))
-    total = all_words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = all_words.where(F.col("n") >= total * WORD_SHARE).select("key").toPandas()["key"].to_numpy(np.int64)
-    vocabulary = np.sort(frequent.view(np.uint64))
-    shared = context.broadcast(vocabulary)
-    ours = count(target, shared).withColumnRenamed("n", "target")
-    both = checkpoint(count(docs, shared).join(ours, "key", "full").na.fill(0, ["n", "target"]))
-    size = len(vocabulary) + 2
-    last = both.groupBy((F.col("key") % size).alias("word")).agg(F.sum("target"), F.sum("n")).toPandas().to_numpy(np.int64)
-    first = both.groupBy(F.floor(F.col("key") / size).alias("word")).agg(F.sum("target"), F.sum("n")).toPandas().to_numpy(np.int64)
-    kept = both.where(F.col("n") >= total * BIGRAM_SHARE).toPandas()
-    kept = kept[["key", "target", "n"]].to_numpy(np.int64)
-    kept = kept[np.argsort(kept[:, 0])]
-    counts, contexts = np.zeros((size, 2)), np.zeros((size, 2))
-    counts[last[:, 0]] = last[:, 1:]
-    contexts[first[:, 0]] = first[:, 1:]
-    chance = (counts + SMOOTHING) / (counts.sum(0) + SMOOTHING * size)
-    before, word = np.divmod(kept[:, 0], size)
-    bigram = kept[:, 1:] / np.maximum(contexts[before], 1)
-    return DifferenceModel(vocabulary, -np.log(chance), kept[:, 0],
-                           -np.log(BIGRAM_WEIGHT * bigram + (1 - BIGRAM_WEIGHT) * chance[word]))
+    spark = docs.sparkSession
+    folder = run_dir(spark, "difference-model")
+    system, root = _place(folder)
+    system.create_dir(root, recursive=True)
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
+    log_ranges = (max(LEAST_RANGES, size // RANGE_BYTES) - 1).bit_length()
+    count = lambda texts, ours: texts.select("text").mapInArrow(lambda rows: _requests(rows, log_ranges, ours), _REQUEST)
+    dealt = count(docs, False).union(count(target, True)).repartitionById(1 << log_ranges, F.col("range"))
+    sums = dealt.mapInArrow(lambda rows: _add_up(rows, folder), "target long, all long, words long").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)) for c in ("target", "all", "words"))).first()
+    return DifferenceModel(folder, log_ranges, np.array(sums[:2]), sums[2])
+
+
+def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The counts of the keys that slices ask for; 0 for those never seen."""
+    known = None
+    for batch in batches:
+        for row in batch.to_pylist():
+            known = known or _load(folder, f"range-{row['range']}")
+            keys = np.cumsum(_unpacked(row["keys"]), dtype=np.uint64)
+            at = np.searchsorted(known["keys"], keys)
+            there = at < len(known["keys"])
+            there[there] = known["keys"][at[there]] == keys[there]
+            found = np.zeros((2, len(keys)), np.int64)
+            found[:, there] = known["target"][at[there]], known["all"][at[there]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[c]], pa.int32()) for c in ("part", "slice", "range")]
+                + [pa.array([_packed(found.ravel())], pa.binary())], ["part", "slice", "range", "counts"])
+
+
+def _collect(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Save the answers to each slice, which come in the order of its keys."""
+    now, parts = None, []
+
+    def finish() -> None:
+        if parts:
+            target, every = np.concatenate(parts, axis=1)
+            _save(folder, f"slice-{now[0]}-{now[1]}", {"target": target, "all": every})
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            if (row["part"], row["slice"]) != now:
+                finish()
+                now, parts = (row["part"], row["slice"]), []
+            parts.append(_unpacked(row["counts"]).astype(np.int64).reshape(2, -1))
+    finish()
+    yield pa.RecordBatch.from_arrays([pa.array([len(parts)], pa.int64())], ["n"])
 
 
 def score_documents(docs: DataFrame, model: DifferenceModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, the mean loss under each model and ``score``, the background's loss less the target's.
 
-    A text without words has no tokens, and losses and score 0.  Repeated rows stay.
+    A text without words has no tokens, and losses and score 0.  Repeated rows
+    stay.  ``docs`` is read twice and has to give its rows in the same order, as a stored table does.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    folder = run_dir(docs.sparkSession, "difference-counts")
+    system, root = _place(folder)
+    system.create_dir(root, recursive=True)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    asked = texts.mapInArrow(lambda rows: _requests(rows, model.log_ranges, False), _REQUEST).drop("target", "counts")
+    answers = asked.repartitionById(1 << model.log_ranges, F.col("range")).mapInArrow(
+        lambda rows: _answer(rows, model.folder), "part int, slice int, range int, counts binary")
+    answers.repartition("part", "slice").sortWithinPartitions("part", "slice", "range").mapInArrow(
+        lambda rows: _collect(rows, folder), "n long").agg(F.sum("n")).collect()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            n, losses = shared.value.losses(batch.column("text"))
-            mean = losses / np.maximum(n, 1)[:, None]
+        part = TaskContext.get().partitionId()
+        for number, batch in _slices(batches):
+            found, offsets, firsts = token_keys(batch.column("text"))
+            keys, at = np.unique(found, return_inverse=True)
+            known = _load(folder, f"slice-{part}-{number}")
+            if len(known["all"]) != len(keys):
+                raise RuntimeError("the documents changed between counting and scoring; write them to a table first")
+            n = int(offsets[-1])
+            own, pairs = at[:n], at[len(at) - n:]
+            before = np.roll(own, 1)
+            before[firsts] = at[n] if n else 0
+            counts = np.stack([known["target"], known["all"]], axis=1)
+            sums = np.concatenate([np.zeros((1, 2)), np.cumsum(model.losses(counts[own], counts[before], counts[pairs]), axis=0)])
+            size = np.diff(offsets)
+            mean = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(size, 1)[:, None]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n), *map(pa.array, (mean[:, 0], mean[:, 1], mean[:, 1] - mean[:, 0]))],
+                [batch.column("doc_id"), pa.array(size), *map(pa.array, (mean[:, 0], mean[:, 1], mean[:, 1] - mean[:, 0]))],
                 ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")
+    return texts.mapInArrow(run, "doc_id long, n_tokens long, target_loss double, background_loss double, score double")

@@ -210,6 +210,24 @@ def test_target_texts_score_higher(spark, odd, empty):
     assert lm_score.score_documents(odd, lm_score.fit_difference(empty, empty)).count() == odd.count()
 
 
+def test_model_losses_follow_every_count(spark):
+    r = random.Random(6)
+    vocabulary = prose(8, 3000).split()
+    texts = [" ".join(r.choice(vocabulary[:r.choice([5, 100, 3000])]) for _ in range(r.randint(0, 300))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in lm_score.score_documents(docs, lm_score.fit_difference(docs, docs.where("doc_id < 40"))).collect()}
+    size = len({w for t in texts for w in t.split()}) + 1
+    for column, seen in (("target_loss", texts[:40]), ("background_loss", texts)):
+        single = Counter(w for t in seen for w in t.split())
+        context = single + Counter({"": sum(bool(t) for t in seen)})
+        double = Counter(p for t in seen for p in zip(["", *t.split()], t.split()))
+        for i, text in enumerate(texts):
+            losses = [-np.log(0.7 * double[a, b] / max(context[a], 1) + 0.3 * (single[b] + 0.5) / (single.total() + 0.5 * size))
+                      for a, b in zip(["", *text.split()], text.split())]
+            assert found[i]["n_tokens"] == len(losses)
+            assert found[i][column] == pytest.approx(np.mean(losses) if losses else 0)
+
+
 def test_training_order_round_trip(odd, empty, tmp_path):
     for n in (1, 2, 7, 1000):
         assert sorted(token_shards.training_slots(np.arange(n), n, 3).tolist()) == list(range(n))
