@@ -106,5 +106,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without a benchmark passage, with their columns as they are."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents without a benchmark passage, with their columns as they are.
+
+    Rows are told apart by id and text, so those without an id are judged too.
+    """
+    row = F.xxhash64(F.col("doc_id"), F.col("text"))
+    found = contaminated(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.join(found, row == F.col("_row"), "left_anti").select(docs.columns)

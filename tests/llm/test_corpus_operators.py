@@ -150,6 +150,14 @@ def test_benchmark_passages_are_found_with_a_fifth_of_their_words_replaced(spark
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(220)}
 
 
+def test_benchmark_passages_are_dropped_from_rows_without_an_id(spark):
+    items = spark.createDataFrame([(1, prose(70, 30))], "item_id long, text string")
+    docs = spark.createDataFrame([(None, prose(1, 40) + " " + prose(70, 30)), (None, prose(2, 40)), (None, None), (5, prose(3, 40))],
+                                 "doc_id long, text string")
+    left = decontaminate.drop_contaminated(docs, items).collect()
+    assert sorted(r["text"] or "" for r in left) == sorted(["", prose(2, 40), prose(3, 40)])
+
+
 def test_quality_on_held_out_texts(spark, odd, empty):
     good = [(i, prose(i, 60), 1) for i in range(300)]
     bad = [(1000 + i, prose(i, 60).upper().replace(" ", "!! "), 0) for i in range(100)]
