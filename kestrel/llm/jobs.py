@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import (
-    bpe, decontaminate, html_extract, license_scan, lm_score, quality, simhash, suffix_dedup, token_shards,
+    bpe, decontaminate, html_extract, lexical_search, license_scan, lm_score, quality, shingle_join, simhash,
+    suffix_dedup, token_shards,
 )
 from kestrel.session import run_dir
 
@@ -73,3 +74,13 @@ def model_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_extract.extract_pages(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and group of every document among those that share four fifths of their shingles."""
+    return shingle_join.overlap_groups(_table(spark, data_dir, "documents"))
+
+
+def item_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
