@@ -210,8 +210,8 @@ def audit_conversations(turns: DataFrame) -> DataFrame:
     Null texts are blank; null and unknown roles fit nowhere.  Rows without a ``conv_id`` are
     one conversation.  A task holds one byte per turn of the conversation at hand, never its texts.
     """
-    text = F.rtrim(F.coalesce("text", F.lit("")), F.lit(BLANKS))
-    alone = F.when(text == "", 1).when(~F.right(text, F.lit(1)).isin(".", "!", "?"), 3).otherwise(0)
+    mark = F.right(F.rtrim(F.coalesce("text", F.lit("")), F.lit(BLANKS)), F.lit(1))
+    alone = F.when(mark == "", 1).when(~mark.isin(".", "!", "?"), 3).otherwise(0)
     again = F.row_number().over(Window.partitionBy("conv", "words").orderBy(F.asc_nulls_first("turn"))) > 1
     rows = _order(turns.select("conv_id", F.col("turn").cast("long"), "role", "text")).withColumns(
         {"fault": alone, "initial": F.coalesce(F.substring("role", 1, 1), F.lit(""))}).drop("role", "text")
