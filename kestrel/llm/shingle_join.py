@@ -7,7 +7,7 @@ that stands in the lists of its prefix shingles once; pairs of groups pass by
 size, place in the list and a parity bitmap before their members are compared
 shingle by shingle.
 
-Only connections count, so a list is first compared with its leaders alone.
+Only connections count, so a long list is first compared with its leaders alone.
 After that, only documents that are not yet connected meet, block by block:
 thousands of near copies cost one comparison each instead of one per pair.
 """
@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.arrays import BASE, mix, pieces, running_hash, span_hashes, utf8, word_spans
@@ -32,8 +32,12 @@ PERCENT = 80
 #: log2 of the least and greatest number of counters that order the shingles.
 FEWEST_SLOTS, MOST_SLOTS = 16, 22
 SLOTS_PER_CHUNK = 1 << 14
+#: Most members of a list whose pairs are all compared at once; longer lists start with their leaders.
+SHORT_LIST = 64
 #: Members of a list that one task compares with one another or with as many others.
 BLOCK = 2048
+#: Groups that a task remembers, to send the prefix of each once.
+SEEN_GROUPS = 1 << 20
 #: Bits of the parity bitmap of a set.
 BITMAP = 1024
 #: Most text hashes that are sent to every task instead of shuffling the texts.
@@ -127,43 +131,63 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], levels, width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Each text's set in short: its size, a digest, a bitmap, its group, and the prefix where the group is new to this task.
+
+    The bitmap tells whether an odd or even number of shingles falls on each bit.
+    """
+    seen: set[int] = set()
     for batch in pieces(batches):
         hashes, offsets = _ordered_sets(batch.column("text"), levels.value, width)
         starts, ends = offsets[:-1], offsets[1:]
         sizes = ends - starts
-        kept = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
         again = mix(hashes ^ BASE)
         key = np.stack([mix(_sums(hashes, starts, ends) + sizes.astype(np.uint64)), _sums(again, starts, ends)], axis=1)
-        sets = pa.Array.from_buffers(pa.binary(16), len(sizes), [None, pa.py_buffer(np.ascontiguousarray(key))])
+        node = pa.Array.from_buffers(pa.binary(16), len(sizes), [None, pa.py_buffer(np.ascontiguousarray(key))])
+        bit = (again >> np.uint64(65 - BITMAP.bit_length())).astype(np.int64)
+        odd = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * BITMAP + bit, minlength=len(sizes) * BITMAP) & 1
+        bitmap = pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * (BITMAP // 64),
+                                          _longs(np.packbits(odd.astype(np.uint8)).view(np.uint64)))
+        kept = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
         group = mix(_sums(again, starts, starts + kept) * BASE + sizes.astype(np.uint64))
-        taken = np.repeat(starts - np.concatenate([[0], np.cumsum(kept)[:-1]]), kept) + np.arange(kept.sum())
-        prefix = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(kept)]).astype(np.int32), _longs(hashes[taken]))
+        for row, value in enumerate(group.tolist()):
+            if value in seen:
+                kept[row] = 0
+            seen.add(value)
+        if len(seen) > SEEN_GROUPS:
+            seen.clear()
+        lists = np.concatenate([[0], np.cumsum(kept)])
+        taken = np.repeat(starts - lists[:-1], kept) + np.arange(lists[-1])
+        prefix = pa.ListArray.from_arrays(lists.astype(np.int32), _longs(hashes[taken]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes.astype(np.int64)), sets.cast(pa.binary()),
-             _longs(group), prefix], ["doc_id", "text_hash", "n_shingles", "node", "grp", "prefix"])
+            [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes.astype(np.int64)), node.cast(pa.binary()),
+             bitmap, _longs(group), prefix],
+            ["doc_id", "text_hash", "n_shingles", "node", "bitmap", "grp", "prefix"])
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch], levels, width: int) -> Iterator[pa.RecordBatch]:
-    """The shingles of each text, and a bitmap of how many of them, odd or even, fall on each bit."""
+def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text."""
     for batch in pieces(batches):
-        hashes, offsets = _ordered_sets(batch.column("text"), levels.value, width)
-        text = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-        bit = (mix(hashes) >> np.uint64(64 - BITMAP.bit_length() + 1)).astype(np.int64)
-        odd = np.bincount(text * BITMAP + bit, minlength=batch.num_rows * BITMAP).astype(np.uint8) & 1
-        bitmap = pa.array([row.tobytes() for row in np.packbits(odd.reshape(-1, BITMAP), axis=1)], pa.binary())
+        hashes, text = shingles(batch.column("text"), width)
+        order = np.lexsort((hashes, text))
+        hashes, text = hashes[order], text[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+        offsets = np.searchsorted(text[new], np.arange(batch.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("node"), pa.ListArray.from_arrays(offsets.astype(np.int32), _longs(hashes)), bitmap],
-            ["node", "shingles", "bitmap"])
+            [batch.column("node"), pa.ListArray.from_arrays(offsets, _longs(hashes[new]))], ["node", "shingles"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose token is also that of the row before or after them; the rows come sorted by token."""
+    """Rows of tokens that several groups hold, each group once; the rows come sorted by token and group."""
     last, wanted = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
-        token = rows.column("token").to_numpy()
+        token, group = rows.column("token").to_numpy(), rows.column("grp").to_numpy()
+        new = np.ones(len(token), bool)
+        new[1:] = (token[1:] != token[:-1]) | (group[1:] != group[:-1])
+        rows, token = rows.filter(pa.array(new)), token[new]
         same = token[1:] == token[:-1]
         keep = np.concatenate([[wanted], same]) | np.concatenate([same, [False]])
         last, wanted = rows.slice(rows.num_rows - 1), bool(keep[-1])
@@ -178,9 +202,11 @@ def _may_link(a: dict[str, np.ndarray], b: dict[str, np.ndarray], percent: int)
     least = -(-percent * total // (100 + percent))
     left = np.minimum((a["n"] - a["place"])[:, None], b["n"] - b["place"])
     i, j = np.nonzero((a["root"][:, None] != b["root"]) & (left >= least))
-    apart = np.bitwise_count(a["bitmap"][i] ^ b["bitmap"][j]).sum(axis=1, dtype=np.int64)
-    close = apart <= total[i, j] - 2 * least[i, j]
-    return i[close], j[close]
+    if "bitmap" in a:
+        apart = np.bitwise_count(a["bitmap"][i] ^ b["bitmap"][j]).sum(axis=1, dtype=np.int64)
+        close = apart <= total[i, j] - 2 * least[i, j]
+        i, j = i[close], j[close]
+    return i, j
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -190,7 +216,8 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
     def pairs() -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(held).combine_chunks()
         data = {name: rows[name].to_numpy() for name in ("n", "place", "root", "own")}
-        data["bitmap"] = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        if "bitmap" in rows.column_names:
+            data["bitmap"] = rows["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
         node = rows["node"].combine_chunks()
         low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
         one = np.flatnonzero(data["own"] == low)
@@ -218,30 +245,49 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
         yield from pairs()
 
 
-def _ordered(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair once, its lesser end first."""
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that overlap enough."""
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(one, "a").join(other, "b").where(
-        common * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b")
+def _candidates(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may link among the members of each list that have different roots.
 
-
-def _unconnected(listed: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may link among the members of each list that belong to different components."""
-    mixed = listed.groupBy("token").agg(
-        F.count("*").alias("members"), F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    blocks = mixed.select("token", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    dealt = listed.join(blocks, "token").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    A long list is cut into blocks, and each pair of blocks is a task's work of its own.
+    """
+    sizes = entries.groupBy("token").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("least"), F.max("root").alias("most"))
+    sizes = sizes.where("least <> most").select("token", "blocks")
+    dealt = entries.join(sizes, "token").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {"low": F.least("own", "other"), "high": F.greatest("own", "other"), "root": F.xxhash64("root")})
     keys = ["token", "low", "high"]
-    return dealt.select(*keys, "own", "node", "n", "place", "root", "bitmap").repartition(*keys).sortWithinPartitions(
-        *keys).mapInArrow(partial(_compare_blocks, percent=percent), "a binary, b binary").select(*_ordered("a", "b")).distinct()
+    return _ordered(dealt.drop("blocks", "other").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        partial(_compare_blocks, percent=percent), "a binary, b binary"))
+
+
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sizes and bitmaps allow enough overlap."""
+    for end in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("bitmap").alias(f"of_{end}")), end)
+    differ = F.zip_with("of_a", "of_b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    apart = F.aggregate(differ, F.lit(0), lambda total, bits: total + bits)
+    total = F.col("n_a") + F.col("n_b")
+    return pairs.where(apart <= total - 2 * F.ceil(percent * total / (100 + percent))).select("a", "b")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of sets that overlap enough, by comparing all their shingles."""
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = checkpoint(members.select("node", "text_hash").join(ends, "node").groupBy("node").agg(F.min("text_hash").alias("text_hash")))
+    if wanted.count() <= BROADCAST_TEXTS:
+        wanted = F.broadcast(wanted)
+    sets = checkpoint(texts.join(wanted, "text_hash").dropDuplicates(["node"]).select("node", "text").mapInArrow(
+        partial(_whole_sets, width=width), "node binary, shingles array<long>"))
+    for end in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")), end)
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return pairs.where(common * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b")
 
 
 def overlap_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -261,39 +307,33 @@ def overlap_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     levels = spark.sparkContext.broadcast(shingle_levels(docs, width))
     rows = checkpoint(docs.mapInArrow(
         partial(_describe, levels=levels, width=width, percent=percent),
-        "doc_id long, text_hash long, n_shingles long, node binary, grp long, prefix array<long>"))
-    some = rows.where("n_shingles > 0")
-    members = some.groupBy("grp", "node").agg(F.min("text_hash").alias("text_hash"))
-    groups = some.select("grp", "n_shingles", "prefix").dropDuplicates(["grp"])
-    lists = (groups.select("grp", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "token"))
-                       .repartition("token").sortWithinPartitions("token")
-                       .mapInArrow(_shared, "grp long, n long, place int, token long"))
-    own_list = members.groupBy("grp").count().where("count > 1").join(groups.drop("prefix"), "grp").select(
-        "grp", F.col("n_shingles").alias("n"), F.lit(0).alias("place"), F.col("grp").alias("token"))
-    lists = checkpoint(lists.unionByName(own_list))
+        "doc_id long, text_hash long, n_shingles long, node binary, bitmap array<long>, grp long, prefix array<long>"))
+    members = rows.where("n_shingles > 0").groupBy("grp", "node").agg(
+        F.min("text_hash").alias("text_hash"), F.min("n_shingles").alias("n"), F.min("bitmap").alias("bitmap"))
+    lists = rows.select("grp", F.posexplode("prefix").alias("place", "token")).repartition("token").sortWithinPartitions(
+        "token", "grp").mapInArrow(_shared, "grp long, place int, token long")
+    crowded = members.groupBy("grp").count().where("count > 1").select("grp", F.lit(0).alias("place"), F.col("grp").alias("token"))
+    lists = checkpoint(lists.unionByName(crowded))
     members = checkpoint(members.join(lists.select("grp").distinct(), "grp"))
-    first = checkpoint(members.groupBy("grp").agg(F.min("node").alias("first")))
-    wanted = members.select("node", "text_hash")
-    texts = docs.select("text", "text_hash")
-    if members.count() <= BROADCAST_TEXTS:
-        wanted = F.broadcast(wanted)
-    sets = checkpoint(texts.join(wanted, "text_hash").dropDuplicates(["node"]).select("node", "text").mapInArrow(
-        partial(_whole_sets, levels=levels, width=width), "node binary, shingles array<long>, bitmap binary"))
+    entries = checkpoint(lists.join(members.select("grp", "node", "n"), "grp").select("token", "node", "n", "place"))
 
+    long = entries.groupBy("token").count().where(F.col("count") > SHORT_LIST).select("token")
+    short = _candidates(entries.join(long, "token", "left_anti").withColumn("root", F.col("node")), percent)
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)))
-    banded = lists.select("token", "grp", band.alias("band"))
-    leaders = banded.groupBy("token", "band").agg(F.min("grp").alias("leader"))
-    near = banded.join(leaders, ["token", "band"]).where("grp <> leader").select("grp", "leader").distinct()
-    near = near.join(first.withColumnRenamed("first", "a"), "grp").join(
-        first.select(F.col("grp").alias("leader"), F.col("first").alias("b")), "leader").select("a", "b")
-    own = members.join(first, "grp").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    links = checkpoint(_verified(near.unionByName(own).select(*_ordered("a", "b")).distinct(), sets, percent))
-
+    banded = entries.join(long, "token").select("token", F.col("node").alias("a"), band.alias("band"))
+    leaders = banded.groupBy("token", "band").agg(F.min("a").alias("b"))
+    near = banded.join(leaders, ["token", "band"]).where("a <> b").select("a", "b")
+    pairs = checkpoint(_close(_ordered(short.unionByName(near)), members, percent))
+    texts = docs.select("text", "text_hash")
+    links = checkpoint(_linked(pairs, texts, members, width, percent))
     roots = connected(links).withColumnRenamed("id", "node")
-    placed = members.select("grp", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = lists.join(placed.join(sets.select("node", "bitmap"), "node"), "grp")
-    more = checkpoint(_verified(_unconnected(placed, percent), sets, percent))
-    roots = connected(links.unionByName(more)).withColumnRenamed("id", "node")
+
+    placed = entries.join(long, "token").join(members.select("node", "bitmap"), "node").join(roots, "node", "left").withColumn(
+        "root", F.coalesce("root", "node"))
+    more = checkpoint(_candidates(placed, percent))
+    if not more.isEmpty():
+        links = links.unionByName(_linked(more, texts, members, width, percent))
+        roots = connected(links).withColumnRenamed("id", "node")
 
     named = rows.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("least"))

@@ -47,8 +47,9 @@ def groups_by_brute_force(docs, width, percent):
     return Counter((doc_id, len(s), least[g] if s else doc_id) for (doc_id, _), s, g in zip(docs, sets, group))
 
 
-@pytest.mark.parametrize("block", [2048, 3])
-def test_groups_of_overlapping_documents_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("short, block", [(64, 2048), (4, 3)])
+def test_groups_of_overlapping_documents_equal_brute_force(spark, monkeypatch, short, block):
+    monkeypatch.setattr(shingle_join, "SHORT_LIST", short)
     monkeypatch.setattr(shingle_join, "BLOCK", block)
     r = random.Random(4)
     texts = [None, "", " \t\n", "One", "one", "a b", "a  B", "Élan É\x00x — 日本 1 2 3", "x " * 3000]
