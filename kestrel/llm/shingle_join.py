@@ -202,11 +202,32 @@ def _may_link(a: dict[str, np.ndarray], b: dict[str, np.ndarray], percent: int)
     least = -(-percent * total // (100 + percent))
     left = np.minimum((a["n"] - a["place"])[:, None], b["n"] - b["place"])
     i, j = np.nonzero((a["root"][:, None] != b["root"]) & (left >= least))
-    if "bitmap" in a:
-        apart = np.bitwise_count(a["bitmap"][i] ^ b["bitmap"][j]).sum(axis=1, dtype=np.int64)
-        close = apart <= total[i, j] - 2 * least[i, j]
-        i, j = i[close], j[close]
-    return i, j
+    apart = np.bitwise_count(a["bitmap"][i] ^ b["bitmap"][j]).sum(axis=1, dtype=np.int64)
+    close = apart <= total[i, j] - 2 * least[i, j]
+    return i[close], j[close]
+
+
+def _compare_short(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs that may link in short lists; the rows come sorted by token.
+
+    Each row is compared with those that stand 1, 2, 3... places before it, all lists at once.
+    """
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        done = 0 if held is None else held.num_rows
+        token, n, place = (rows[name].to_numpy() for name in ("token", "n", "place"))
+        node = rows["node"].combine_chunks()
+        for back in range(1, min(SHORT_LIST, len(token))):
+            at = np.arange(max(done, back), len(token))
+            at = at[token[at] == token[at - back]]
+            if not len(at):
+                break
+            total = n[at] + n[at - back]
+            near = np.minimum(n[at] - place[at], n[at - back] - place[at - back]) >= -(-percent * total // (100 + percent))
+            yield pa.RecordBatch.from_arrays([node.take(pa.array(at[near])), node.take(pa.array(at[near] - back))], ["a", "b"])
+        if rows.num_rows:
+            held = rows.slice(max(0, rows.num_rows - SHORT_LIST)).combine_chunks().to_batches()[0]
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -216,8 +237,7 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
     def pairs() -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(held).combine_chunks()
         data = {name: rows[name].to_numpy() for name in ("n", "place", "root", "own")}
-        if "bitmap" in rows.column_names:
-            data["bitmap"] = rows["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+        data["bitmap"] = rows["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
         node = rows["node"].combine_chunks()
         low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
         one = np.flatnonzero(data["own"] == low)
@@ -318,7 +338,8 @@ def overlap_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     entries = checkpoint(lists.join(members.select("grp", "node", "n"), "grp").select("token", "node", "n", "place"))
 
     long = entries.groupBy("token").count().where(F.col("count") > SHORT_LIST).select("token")
-    short = _candidates(entries.join(long, "token", "left_anti").withColumn("root", F.col("node")), percent)
+    short = entries.join(long, "token", "left_anti").repartition("token").sortWithinPartitions("token").mapInArrow(
+        partial(_compare_short, percent=percent), "a binary, b binary")
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)))
     banded = entries.join(long, "token").select("token", F.col("node").alias("a"), band.alias("band"))
     leaders = banded.groupBy("token", "band").agg(F.min("a").alias("b"))
