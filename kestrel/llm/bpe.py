@@ -34,7 +34,8 @@ WORD_END = "</w>"
 END = "\n"
 #: str.split() also cuts at these, which are no white space to the vocabulary's patterns.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-REMEMBERED_CHUNKS = 300_000
+#: Chunks that a worker remembers, and the most characters of one: together they bound its memory.
+REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 300_000, 32
 NEVER = 1 << 60
 
 
@@ -142,6 +143,9 @@ class WordPairEncoder:
                 continue
             odd = any(c in part for c in SEPARATORS)
             for chunk in regex.split(r"\s+", part) if odd else part.split():
+                if len(chunk) > REMEMBERED_LENGTH:
+                    ids += self.encode_chunk(chunk)
+                    continue
                 found = known.get(chunk)
                 if found is None:
                     if len(known) >= REMEMBERED_CHUNKS:

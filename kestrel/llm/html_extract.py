@@ -37,9 +37,11 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fie
 SCOPES = {"ul", "ol", "dl", "table", "div", "section", "article", "aside", "body", "td", "th", "main"}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "menu"}
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "menu", "menubar"}
+#: Elements whose own names say nothing of what stands in them: whole pages and headings.
+UNNAMED = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words of class and id names that mark menus, notices, adverts, comments and the like.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|"
+    r"(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|recommended|related|replies|reply|respond|"
     r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget|site-?header|page-?header|topbar)(?=$|[\s_-])")
 NEXT_TO, SAME_PARENT = 1.0, 0.5
@@ -104,7 +106,7 @@ class PageReader(HTMLParser):
         article = above.article or tag in ("article", "main") or values.get("role") in ("main", "article")
         boilerplate = (above.boilerplate or tag in BOILERPLATE_TAGS or tag == "header" and not above.article
                        or values.get("role") in BOILERPLATE_ROLES
-                       or tag not in ("html", "body", "main") and bool(BOILERPLATE_NAMES.search(named)))
+                       or tag not in UNNAMED and bool(BOILERPLATE_NAMES.search(named)))
         hidden = (above.hidden or tag in HIDDEN or "hidden" in values or values.get("aria-hidden") == "true"
                   or "display:none" in values.get("style", "").replace(" ", ""))
         self.count += 1

@@ -84,23 +84,24 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     shingle, give or take one) and ``containment``, one row per document and
     licence: the best of its templates.  Of notices that begin or end at one place only the closest counts.  Letters other than a-z and all marks
     part words.  Null and short texts hold nothing, templates under five words match
-    nothing, and repeated rows count once.  ``templates`` is a list of
+    nothing, and repeated rows count once; different texts under one id, or without one, are documents of their own.  ``templates`` is a list of
     notices that every task reads whole; its size doesn't follow the corpus.
     """
     known = _shingles(templates.distinct(), "license", "text").withColumn("template", F.xxhash64("license", "text"))
     known = known.withColumn("size", F.size(F.array_distinct("shingles")))
     index = _bands(known, 1, "license", "template", "size").select("license", "template", "size", "band").distinct()
-    met = _bands(_shingles(docs, "doc_id"), 2, "doc_id").join(F.broadcast(index), "band")
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    met = _bands(_shingles(rows, "doc_id", "row"), 2, "doc_id", "row").join(F.broadcast(index), "band")
     stretch = F.floor(F.col("place") / (F.col("size") + 1))
     verified = met.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))).groupBy(
-        "doc_id", "license", "template", "size", "stretch").agg(
+        "doc_id", "row", "license", "template", "size", "stretch").agg(
         F.count_distinct("band").alias("n"), F.min("place").alias("place"), F.max("place").alias("last"))
     verified = verified.withColumn("containment", F.col("n") / F.col("size")).where(F.col("containment") >= CONTAINMENT)
     # Notices that differ in a word meet at the same place, or end there where a stretch cuts off their beginning.
     rank = F.struct("containment", "n", "license")
-    closest = lambda side: F.max(rank).over(Window.partitionBy("doc_id", side)) == rank
+    closest = lambda side: F.max(rank).over(Window.partitionBy("doc_id", "row", side)) == rank
     verified = verified.select("*", closest("place").alias("first_here"), closest("last").alias("last_here")).where(
         "first_here and last_here")
-    return verified.groupBy("doc_id", "license").agg(
+    return verified.groupBy("doc_id", "row", "license").agg(
         F.min_by("place", F.struct(-F.col("containment"), "place")).alias("place"),
-        F.max("containment").alias("containment"))
+        F.max("containment").alias("containment")).drop("row")

@@ -56,15 +56,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the 64-bit ``fingerprint`` (as a signed long) of every whole text."""
+    """``doc_id``, ``text_hash`` and the 64-bit ``fingerprint`` (both as signed longs) of every whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             found = [fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "fingerprint"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.array(found, np.uint64).view(np.int64))],
+                ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, "doc_id long, text_hash long, fingerprint long")
 
 
 def bucket_masks(n: int, radius: int) -> list[int]:
@@ -162,7 +164,10 @@ def _compare_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator
 
 
 def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Links (a, b) between the ``doc_id`` of distinct fingerprints: enough to connect all within ``radius`` bits."""
+    """Links (a, b) between the ids of distinct fingerprints: enough to connect all within ``radius`` bits.
+
+    ``distinct`` has a long ``doc_id`` for each ``fingerprint``; the fingerprint itself will do.
+    """
     masks = bucket_masks(distinct.count(), radius)
     keyed = distinct.select("doc_id", "fingerprint", F.explode(F.array(*(
         F.struct(F.lit(i).alias("mask"),
@@ -180,28 +185,40 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
         partial(_compare_buckets, radius=radius), "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """`fingerprints` of all rows with ``root``, a fingerprint that stands for the whole group."""
+    rows = checkpoint(fingerprints(docs, shingle_words))
+    distinct = checkpoint(rows.select("fingerprint").distinct())
+    roots = connected(fingerprint_links(distinct.withColumn("doc_id", F.col("fingerprint")), radius))
+    named = distinct.join(roots, F.col("fingerprint") == F.col("id"), "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+    return rows.join(named, "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by steps of at most ``radius`` bits.
 
     Returns ``doc_id``, ``fingerprint`` (signed long) and ``component_id``, the
     smallest document id reachable, for every row.  Null and empty texts, and
-    those without words, have fingerprint 0 and link as any other; a row
-    without a ``doc_id`` gets the component of its fingerprint.  Other columns
-    of ``docs`` play no part.
+    those without words, have fingerprint 0 and link as any other; so do rows
+    without a ``doc_id``.  Other columns of ``docs`` play no part.
     """
-    rows = checkpoint(fingerprints(docs, shingle_words))
-    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    roots = connected(fingerprint_links(distinct.where("doc_id is not null"), radius))
-    named = distinct.join(roots, F.col("doc_id") == F.col("id"), "left").select(
-        "fingerprint", F.coalesce("root", "doc_id").alias("component_id"))
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rows = _grouped(docs, shingle_words, radius)
+    least = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(least, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """Keep one document of each group: the one with the smallest id; repeated rows of it go too.
+    """Keep one document of each group: the one with the smallest id, rows without one last.
 
-    The columns stay as they are.  Rows without a ``doc_id`` can't be told apart and all stay.
+    Of different texts under one id, each is a document of its own.  Repeated
+    rows of a kept document go too.  The columns stay as they are.
     """
-    copies = near_duplicates(docs, shingle_words, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = _grouped(docs, shingle_words, radius)
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = rows.groupBy("root").agg(F.min_by(F.struct("doc_id", "text_hash"), place).alias("first"))
+    key = F.xxhash64("doc_id", "text_hash")
+    copies = rows.join(first, "root").where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("first"))).select(
+        key.alias("_row_key")).distinct()
+    keyed = docs.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    return keyed.join(copies, "_row_key", "left_anti").dropDuplicates(["_row_key"]).select(docs.columns)

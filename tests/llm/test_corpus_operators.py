@@ -78,6 +78,40 @@ def test_simhash_groups_equal_brute_force(spark, odd, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    texts = [prose(i, 60) for i in range(4)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (2, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r["text"], r["doc_id"]) for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == sorted([(texts[0], 1), (texts[1], 1), (texts[2], None), (texts[3], 2)], key=lambda r: r[0])
+
+
+def test_licences_are_not_pieced_together_from_rows_without_an_id(spark):
+    notice = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+              "the following conditions are met")
+    half = len(notice) // 2
+    docs = spark.createDataFrame([(None, notice[:half]), (None, notice[half:])], "doc_id long, text string")
+    templates = license_scan.license_templates(spark)
+    assert license_scan.find_licenses(docs, templates).count() == 0
+    whole = spark.createDataFrame([(None, notice), (None, notice), (7, notice + " so")], "doc_id long, text string")
+    assert sorted(str(r["doc_id"]) for r in license_scan.find_licenses(whole, templates).collect()) == ["7", "None"]
+
+
+def test_names_of_layouts_and_headings_do_not_hide_an_article(spark):
+    words = "<p>The river rose for three days and the town moved its market to the hill.</p>" * 3
+    page = (f'<body><div class="page no-sidebar"><article><h2 id="related-work">Related work</h2>{words}'
+            f'<h3 id="comments-on-method">On method</h3>{words}</article></div></body>')
+    text = html_extract.extract_pages(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).first()["text"]
+    assert text.startswith("Related work The river") and "On method" in text
+
+
+def test_the_encoder_remembers_no_long_chunks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.WordPairEncoder(file.read())
+    encoder.encode("日本語" * 500 + " word")
+    assert max(map(len, encoder.chunks)) <= bpe.REMEMBERED_LENGTH
+
+
 def cut_by_brute_force(texts, length):
     strings = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
     for text in texts:
