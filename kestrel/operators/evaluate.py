@@ -179,3 +179,34 @@ def roc_auc(df: DataFrame, by: list[str], actual: str, score: str, positive=1) -
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
     return agg.select(*keep, auc.alias("auc"))
+
+
+def threshold_metrics(df: DataFrame, by: list[str], actual: str, score: str, least: float = 0.5) -> DataFrame:
+    """F1, precision, recall and accuracy of predicting 1 from a score of ``least`` on; 0/0 counts as 0."""
+    hit, said = F.col(actual) == 1, F.col(score) >= least
+    sums = df.groupBy(*by).agg(F.count_if(hit & said).alias("tp"), F.count_if(said).alias("said"),
+                               F.count_if(hit).alias("hits"), F.avg((hit == said).cast("double")).alias("accuracy"))
+    share = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    return sums.select(*by, share(2 * F.col("tp"), F.col("said") + F.col("hits")).alias("f1"),
+                       share(F.col("tp"), F.col("said")).alias("precision"), share(F.col("tp"), F.col("hits")).alias("recall"), "accuracy")
+
+
+def auc_metric(df: DataFrame, by: list[str], actual: str, score: str) -> DataFrame:
+    return roc_auc(df, by, actual, score).select(*by, F.col("auc").alias("roc_auc"))
+
+
+def cross_validated(scored: DataFrame, metrics: list, actual: str = "label", score: str = "score", fold: str = "fold") -> DataFrame:
+    """Every metric on every fold: ``metric``, ``scores`` in fold order, ``mean_score`` and population ``std_score``.
+
+    A metric is a function of (rows, group columns, label column, score column) that returns one row per group and
+    a column for each value it finds, such as `threshold_metrics` or `auc_metric`.
+    """
+    found = None
+    for metric in metrics:
+        table = metric(scored, [fold], actual, score)
+        names = [c for c in table.columns if c != fold]
+        rows = table.select(fold, F.explode(F.array(*(F.struct(F.lit(c).alias("metric"), F.col(c).alias("value")) for c in names))).alias("m"))
+        found = rows if found is None else found.unionByName(rows)
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct(fold, F.col("m.value").alias("value")))), lambda x: x["value"])
+    return found.groupBy("m.metric").agg(ordered.alias("scores"), F.avg("m.value").alias("mean_score"),
+                                         F.stddev_pop("m.value").alias("std_score"))

@@ -27,8 +27,9 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from kestrel.operators.boosting import BoostedTrees, held_out_scores
 from kestrel.operators.clean import long_form
-from kestrel.operators.evaluate import roc_auc
-from kestrel.operators.prep import OneHotPreparation, OrdinalPreparation
+from kestrel.operators.evaluate import auc_metric, cross_validated, roc_auc, threshold_metrics
+from kestrel.operators.knn import knn_scores, nearest_neighbours, weighted_scores
+from kestrel.operators.prep import OneHotPreparation, OrdinalPreparation, features_by_type
 from kestrel.operators.split import stratified_folds, stratified_holdout
 from kestrel.operators.stages import ToVector
 from kestrel.plans.campaign_prep import response_label
@@ -109,11 +110,15 @@ def boosting_trials(prepared: DataFrame, candidates: list[dict]) -> list[dict]:
     """Five-fold AUC of boosted trees with each setting, all grown together; impossible settings fail."""
     possible = [i for i, c in enumerate(candidates)
                 if c["n_estimators"] >= 1 and c["max_depth"] >= 1 and c["learning_rate"] > 0]
+    scored = checkpoint(held_out_scores(prepared, [candidates[i] for i in possible])) if possible else None
+    return auc_trials(scored, candidates, possible)
+
+
+def auc_trials(scored: DataFrame | None, candidates: list[dict], order: list[int] | None = None) -> list[dict]:
+    """Records of all candidates from the held-out scores of those that could be fitted, numbered in ``order``."""
     aucs: dict[int, dict[int, float]] = {}
-    if possible:
-        scored = checkpoint(held_out_scores(prepared, [candidates[i] for i in possible]))
-        for row in roc_auc(scored, ["candidate", "fold"], "label", "score", positive=1.0).collect():
-            aucs.setdefault(possible[row["candidate"]], {})[row["fold"]] = row["auc"]
+    for row in roc_auc(scored, ["candidate", "fold"], "label", "score", positive=1.0).collect() if scored else []:
+        aucs.setdefault(order[row["candidate"]] if order else row["candidate"], {})[row["fold"]] = row["auc"]
     return [trial(i, c, [aucs.get(i, {}).get(f) for f in range(K_FOLDS)],
                   None if all(aucs.get(i, {}).get(f) is not None for f in range(K_FOLDS)) else "a fold has no AUC")
             for i, c in enumerate(candidates)]
@@ -191,20 +196,32 @@ RESPONSE_GRID = [{"n_estimators": n, "max_depth": d, "learning_rate": r, "subsam
                  for n in (20, 40) for d in (3, 5) for r in (0.1, 0.2)]
 
 
-def campaign_response_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tune_response(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[dict], dict]:
+    """Search the response grid; returns the winner's held-out scores (fold, row_id, label, score), all trials and the winner.
+
+    Features are all numeric and text columns but the key and the response.
+    """
+    rows = labelled_rows(spark, data_dir)
+    numeric, categorical = features_by_type(rows, ["row_id", "y", "label"])
+    stage = OrdinalPreparation(numericCols=numeric, categoricalCols=categorical, outputCol="prepared")
+    folded = stratified_folds(rows, "label", "row_id", K_FOLDS, SEED).persist()
+    scored = checkpoint(held_out_scores(prepared_folds(folded, stage), RESPONSE_GRID))
+    folded.unpersist()
+    trials = auc_trials(scored, RESPONSE_GRID)
+    best = _best(trials)["candidate"]
+    return scored.where(F.col("candidate") == best).drop("candidate"), trials, RESPONSE_GRID[best]
+
+
+def campaign_response_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None, tuned: tuple | None = None) -> DataFrame:
     """Grid-searched boosted trees on the ordinal preparation; one probability per test row.
 
     Writes the search trials, the fitted preparation and model as one
-    pipeline, and the scores as CSV ordered by row_id.
+    pipeline, and the scores as CSV ordered by row_id.  ``tuned`` is the result of `tune_response`, if at hand.
     """
     base = out_dir or run_dir(spark, "campaign_response_scoring")
-    rows = labelled_rows(spark, data_dir)
-    folded = stratified_folds(rows, "label", "row_id", K_FOLDS, SEED).persist()
-    trials = boosting_trials(prepared_folds(folded, ordinal_stages()[0]), RESPONSE_GRID)
+    _, trials, best = tuned or tune_response(spark, data_dir)
     write_trials(trials_frame(spark, trials), base, list(RESPONSE_GRID[0]))
-    best = RESPONSE_GRID[_best(trials)["candidate"]]
-    model = Pipeline(stages=[ordinal_stages()[0], BoostedTrees(settings=json.dumps(best))]).fit(rows)
-    folded.unpersist()
+    model = Pipeline(stages=[ordinal_stages()[0], BoostedTrees(settings=json.dumps(best))]).fit(labelled_rows(spark, data_dir))
     model.write().overwrite().save(base + "/model")
     test = read_table(spark, data_dir, "campaign_test")
     scored = PipelineModel.load(base + "/model").transform(test).select("row_id", "probability_yes")
@@ -213,6 +230,40 @@ def campaign_response_scoring(spark: SparkSession, data_dir: str, out_dir: str |
     return scored
 
 
+def campaign_oof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every labelled row by the tuned model fitted on the other four folds."""
+    return tune_response(spark, data_dir)[0].select("row_id", "fold", F.col("label").cast("int").alias("label"), "score")
+
+
+def campaign_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC, F1, precision, recall and accuracy of the tuned model on each fold."""
+    return cross_validated(tune_response(spark, data_dir)[0], [auc_metric, threshold_metrics])
+
+
+def score_bands(train: DataFrame, test: DataFrame, bands: int = 10) -> DataFrame:
+    """Calibration and gains by band of equal width, from ``label`` and ``score`` of known rows and ``score`` of new ones."""
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int").alias("band")
+    known = train.groupBy(band).agg(F.count("*").alias("train_rows"), F.avg("score").alias("mean_score"),
+                                    F.avg("label").alias("response_rate"), F.sum("label").alias("hits"))
+    new = test.groupBy(band).agg(F.count("*").alias("test_rows"), F.avg("score").alias("test_mean_score"))
+    rows = train.sparkSession.range(bands).select(F.col("id").cast("int").alias("band")).join(known, "band", "left").join(new, "band", "left")
+    rows = rows.na.fill(0, ["train_rows", "test_rows", "hits"])
+    # One row per band, so the running sums need no parallel window.
+    higher, whole = Window.orderBy(F.desc("band")), Window.partitionBy()
+    contacted = F.try_divide(F.sum("train_rows").over(higher), F.sum("train_rows").over(whole))
+    captured = F.try_divide(F.sum("hits").over(higher), F.sum("hits").over(whole))
+    rows = rows.withColumns({"contacted": contacted, "captured": captured})
+    return rows.select("band", "train_rows", "mean_score", "response_rate", "test_rows", "test_mean_score", "contacted", "captured",
+                       F.try_divide("captured", "contacted").alias("lift"))
+
+
+def campaign_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration, gains and test rows of the tuned response model by score band."""
+    tuned = tune_response(spark, data_dir)
+    test = campaign_response_scoring(spark, data_dir, tuned=tuned)
+    return score_bands(tuned[0], test.withColumnRenamed("probability_yes", "score"))
+
+
 GRID = [{"n_estimators": n, "max_depth": d, "learning_rate": r, "subsample": s}
         for n in (100, 200) for d in (3, 5) for r in (0.05, 0.1) for s in (0.8, 1.0)]
 
@@ -497,23 +548,53 @@ def _scaled_numeric_vectors(spark: SparkSession, data_dir: str):
     return train, test
 
 
-def _knn_job(spark: SparkSession, data_dir: str, k: int, exact: bool) -> DataFrame:
-    from kestrel.operators.knn import grid_plan, knn_scores, spread_dims
-    train, test = _scaled_numeric_vectors(spark, data_dir)
-    train = checkpoint(train)
-    dims = spread_dims(train, "vec", len(CAMPAIGN_NUMERIC))
-    base, levels = grid_plan(train, test, "vec", len(CAMPAIGN_NUMERIC), dims)
-    return knn_scores(train, test, k, exact=exact, dims=dims, base_width=base, levels=levels)
-
-
 def knn_campaign_scores(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Exact k-nearest-neighbour response share (Euclidean, ties by training row_id) for every test row."""
-    return _knn_job(spark, data_dir, k, exact=True).select("row_id", "n_positive", "score")
+    return knn_scores(*_scaled_numeric_vectors(spark, data_dir), k).select("row_id", "n_positive", "score")
 
 
 def approx_knn_campaign_scores(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """Approximate neighbours: the k nearest among the grid neighbourhood holding at least k rows."""
-    return _knn_job(spark, data_dir, k, exact=False).select("row_id", "score")
+    """Approximate neighbours: the k nearest in the cells around each test row."""
+    return knn_scores(*_scaled_numeric_vectors(spark, data_dir), k, exact=False).select("row_id", "score")
+
+
+KNN_COUNTS = list(range(3, 40, 2))
+
+
+def knn_response_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five-fold AUC of nearest-neighbour scores for every neighbour count, weighting and distance.
+
+    One search per distance serves all counts and weightings of all folds.  The trials are
+    written as JSON; the best setting is refitted on all labelled rows and scores the test rows.
+    """
+    base = out_dir or run_dir(spark, "knn_response_tuning")
+    rows = labelled_rows(spark, data_dir)
+    prepared = prepared_folds(stratified_folds(rows, "label", "row_id", K_FOLDS, SEED), ordinal_stages()[0]).select(
+        F.col("fold").alias("space"), "row_id", "label", "held_out", F.col("prepared").alias("vec"))
+    train, held_out = prepared.where("not held_out"), prepared.where("held_out")
+    scored = reduce(DataFrame.unionByName, [
+        weighted_scores(nearest_neighbours(train, held_out, max(KNN_COUNTS), p), KNN_COUNTS).withColumn("p", F.lit(p))
+        for p in (1, 2)]).join(held_out.select("row_id", "label"), "row_id")
+    setting = ["n_neighbors", "weights", "p"]
+    aucs = roc_auc(scored, [*setting, "space"], "label", "score", positive=1.0)
+    trials = aucs.groupBy(*setting).agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("space", "auc"))), lambda x: x["auc"]).alias("scores"))
+    mean = F.aggregate("scores", F.lit(0.0), lambda s, x: s + x) / F.size("scores")
+    trials = trials.withColumn("mean_score", mean).withColumn("std_score", F.sqrt(F.aggregate(
+        "scores", F.lit(0.0), lambda s, x: s + (x - F.col("mean_score")) * (x - F.col("mean_score"))) / F.size("scores")))
+    # One row per setting, so the ranking needs no parallel window.
+    trials = checkpoint(trials.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_score"), *setting)).cast("int")))
+    write_json(trials, base + "/trials")
+    best = trials.where("rank = 1").first()
+    if best:
+        stage = ordinal_stages()[0].fit(rows)
+        near = nearest_neighbours(
+            stage.transform(rows).select("row_id", "label", F.col("prepared").alias("vec")),
+            stage.transform(read_table(spark, data_dir, "campaign_test")).select("row_id", F.col("prepared").alias("vec")),
+            best["n_neighbors"], best["p"])
+        scores = weighted_scores(near, [best["n_neighbors"]]).where(F.col("weights") == best["weights"])
+        write_scores(scores.select("row_id", F.col("score").alias("probability_yes")), base + "/scores", "probability")
+    return trials.select(*setting, "scores", "mean_score", "std_score", "rank")
 
 
 # ------------------------------------------------------------------ two-stage search

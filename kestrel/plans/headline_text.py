@@ -129,7 +129,8 @@ def financial_clean(title: Column, lex: Lexicon, max_words: int = 100) -> Column
     abbreviations, phrases, token filtering, lemmas.  Underscore tokens survive the filter."""
     low = F.lower(tx.text_or_empty(title))
     marked = tx.negation_marked(tx.ws_tokens(low), lex.list("negator"))["tokens"]
-    t = F.array_join(marked, " ")
+    # A mark after a negated word stays behind the fused word, so that it can be stripped from it.
+    t = F.regexp_replace(F.array_join(marked, " "), r"([.,;:!?]+)_negated", "_negated$1")
     t = tx.amounts_normalized(t)
     # Abbreviations containing symbols (p/e, m&a) expand before symbols are stripped.
     symbolic = [(k, v) for k, v in lex.mapping("abbreviation") if not k.isalnum()]

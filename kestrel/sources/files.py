@@ -35,6 +35,50 @@ def read_labeled_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     return accepted, rejected
 
 
+# ------------------------------------------------------------------ headered tables
+
+#: Fields that stand for a missing value.
+MISSING = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"]
+
+
+def column_types(texts: DataFrame) -> T.StructType:
+    """The narrowest of bigint, double and string that holds every value of each text column.
+
+    One aggregation reads all columns; each task sends one row of flags.  Columns without a value stay strings.
+    """
+    flags = []
+    for name in texts.columns:
+        value = F.col(f"`{name}`")
+        flags += [F.count(value).alias(f"{name} n"), F.count(F.when(value.rlike(r"^[+-]?\d+$"), value.try_cast("long"))).alias(f"{name} long"),
+                  F.count(value.try_cast("double")).alias(f"{name} double")]
+    row = texts.agg(*flags).first()
+
+    def kind(name: str) -> T.DataType:
+        n = row[f"{name} n"]
+        return T.LongType() if n and row[f"{name} long"] == n else T.DoubleType() if n and row[f"{name} double"] == n else T.StringType()
+
+    return T.StructType([T.StructField(name, kind(name)) for name in texts.columns])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, index: str = "row_id",
+             missing: list[str] = MISSING) -> DataFrame:
+    """Read a headered UTF-8 CSV export, columns by name whatever their order.
+
+    A column without a header is called ``index``, and dots in names become
+    underscores.  With a ``schema`` the result has its columns and types, absent columns being null;
+    a value that doesn't fit its type is an error.  Without one, types are inferred from all values.
+    Fields equal to one of ``missing`` are null in every column; all other text stays as it is.
+    Quoted fields may hold commas, doubled quotes and line breaks.  All files of a folder share one header.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("encoding", "UTF-8")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    names = [re.sub(r"^_c\d+$", index, name.lstrip(BOM)).replace(".", "_") for name in raw.columns]
+    texts = raw.toDF(*names)
+    texts = texts.select(*(F.when(~F.col(f"`{name}`").isin(missing), F.col(f"`{name}`")).alias(name) for name in names))
+    schema = schema or column_types(texts)
+    return texts.select(*((F.col(f"`{f.name}`") if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))
+
+
 # ------------------------------------------------------------------ workbooks
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
