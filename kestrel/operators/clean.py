@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators.quantiles import exact_quantiles
+
 INF = float("inf")
 
 
@@ -39,7 +41,7 @@ def long_form(df: DataFrame, key: str, cols: list[str], value_type: str = "doubl
 
 
 def numeric_stats(train: DataFrame, cols: list[str], key: str = "row_id") -> DataFrame:
-    """Per column over finite training values: n, mean, population std, min, max, exact median."""
+    """Per column over finite training values: n, mean, population std, min and max."""
     values = long_form(train, key, cols).withColumn("value", finite_or_null("value"))
     return (values.where(F.col("value").isNotNull())
             .groupBy("column").agg(
@@ -47,8 +49,7 @@ def numeric_stats(train: DataFrame, cols: list[str], key: str = "row_id") -> Dat
                 F.avg("value").alias("mean"),
                 F.stddev_pop("value").alias("std"),
                 F.min("value").alias("min"),
-                F.max("value").alias("max"),
-                F.median("value").alias("median")))
+                F.max("value").alias("max")))
 
 
 def with_stats(long_df: DataFrame, stats: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def with_stats(long_df: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def impute_median(train: DataFrame, test: DataFrame, cols: list[str], key: str = "row_id") -> DataFrame:
-    stats = numeric_stats(train, cols, key).select("column", "median")
+    values = long_form(train, key, cols).withColumn("value", finite_or_null("value"))
+    stats = exact_quantiles(values, ["column"], "value", {"median": 0.5})
     t = with_stats(long_form(test, key, cols), stats)
     return t.select(key, "column", F.coalesce(finite_or_null("value"), F.col("median")).alias("value"))
 

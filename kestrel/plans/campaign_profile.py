@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.stats import chi2_upper_tail
 from kestrel.operators import clean
 from kestrel.operators.clean import finite_or_null, is_missing, long_form
+from kestrel.operators.quantiles import exact_quantiles
 from kestrel.plans.campaign_prep import _cat_long_sql, labelled_campaign
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_json, write_parquet
@@ -88,20 +89,19 @@ def _numeric_values(df: DataFrame) -> DataFrame:
             .withColumn("value", finite_or_null("value")))
 
 
-def _summary_aggs():
-    v = F.col("value")
-    return [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"), F.percentile(v, 0.25).alias("q25"), F.median(v).alias("median"),
-            F.percentile(v, 0.75).alias("q75"), F.max(v).alias("max")]
+QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, quartiles (interpolated) and max per column, overall and per y."""
-    vals = _numeric_values(_train(spark, data_dir))
-    overall = vals.groupBy("column").agg(*_summary_aggs()).withColumn("y_group", F.lit("all"))
-    by_y = vals.where(F.col("y").isNotNull()).groupBy("column", F.col("y").alias("y_group")).agg(*_summary_aggs())
-    return overall.unionByName(by_y).select("column", "y_group", "count", "mean", "std", "min", "q25",
-                                            "median", "q75", "max")
+    v, keys = F.col("value"), ["column", "y_group"]
+    vals = _numeric_values(_train(spark, data_dir)).select(
+        "column", "value", F.explode(F.array_compact(F.array(F.lit("all"), "y"))).alias("y_group"))
+    sums = vals.groupBy(*keys).agg(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                                   F.min(v).alias("min"), F.max(v).alias("max"))
+    # One row per column and response.
+    return sums.join(F.broadcast(exact_quantiles(vals, keys, "value", QUARTILES)), keys, "left").select(
+        *keys, "count", "mean", "std", "min", "q25", "median", "q75", "max")
 
 
 _NUM_Y_LONG_SQL = " union all ".join(
@@ -150,20 +150,15 @@ select "column", y, bin, lo + bin * (hi - lo) / 30.0 as bin_start, count(*) as c
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per numeric column and response."""
     vals = _numeric_values(_train(spark, data_dir)).where(F.col("y").isNotNull() & F.col("value").isNotNull())
-    q = vals.groupBy("column", "y").agg(F.percentile("value", 0.25).alias("q1"), F.median("value").alias("median"),
-                                        F.percentile("value", 0.75).alias("q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    keys = ["column", "y"]
+    q = exact_quantiles(vals, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumn("iqr", F.col("q3") - F.col("q1"))
+    # Both joins are with one row per column and response.
     v = F.col("value")
-    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    whiskers = (vals.join(q, ["column", "y"])
-                .groupBy("column", "y", "q1", "median", "q3")
-                .agg(F.min(F.when(v >= lo_fence, v)).alias("lower_whisker"),
-                     F.max(F.when(v <= hi_fence, v)).alias("upper_whisker")))
-    counted = (vals.join(whiskers, ["column", "y"])
-               .groupBy("column", "y", "q1", "median", "q3", "lower_whisker", "upper_whisker")
-               .agg(F.count_if((v < F.col("lower_whisker")) | (v > F.col("upper_whisker"))).alias("n_outliers")))
-    return counted
+    whiskers = vals.join(F.broadcast(q), keys).groupBy(*keys, "q1", "median", "q3").agg(
+        F.min(F.when(v >= F.col("q1") - 1.5 * F.col("iqr"), v)).alias("lower_whisker"),
+        F.max(F.when(v <= F.col("q3") + 1.5 * F.col("iqr"), v)).alias("upper_whisker"))
+    return vals.join(F.broadcast(whiskers), keys).groupBy(*keys, "q1", "median", "q3", "lower_whisker", "upper_whisker").agg(
+        F.count_if((v < F.col("lower_whisker")) | (v > F.col("upper_whisker"))).alias("n_outliers"))
 
 
 BOX_STATS_SQL = f"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import evaluate
+from kestrel.operators.quantiles import exact_quantiles
 from kestrel.plans.headline_text import length_columns
 from kestrel.sources.tables import read_table
 
@@ -280,8 +281,9 @@ def prediction_log_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     per_model = log.groupBy("model").agg(
         F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("accuracy"),
         F.sum("latency_ms").alias("total_ms"), F.avg("latency_ms").alias("mean_ms"),
-        F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
-        F.median("latency_ms").alias("median_ms"))
+        F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"))
+    # One row per model on both sides.
+    per_model = per_model.join(exact_quantiles(log, ["model"], "latency_ms", {"median_ms": 0.5}), "model", "left")
     singles = per_model.select(F.col("model").alias("model_a"), F.lit(None).cast("string").alias("model_b"),
                                "accuracy", "total_ms", "mean_ms", "min_ms", "max_ms", "median_ms",
                                F.lit(None).cast("double").alias("accuracy_gap"),

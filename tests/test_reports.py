@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators import quantiles
 from kestrel.operators.evaluate import auc_metric, cross_validated, threshold_metrics
 from kestrel.operators.prep import features_by_type
 from kestrel.plans.campaign_models import score_bands
@@ -34,6 +36,17 @@ def test_csv_columns_are_found_by_name(spark, export):
     assert sorted(map(tuple, table.collect()), key=lambda r: r[2]) == [(30.0, None, 1), (None, None, 2), (41.0, None, 3)]
 
 
+@pytest.mark.parametrize("ranges", [64, 3])
+def test_quantiles_equal_sorting(spark, monkeypatch, ranges):
+    monkeypatch.setattr(quantiles, "RANGES", ranges)
+    r = np.random.default_rng(1)
+    groups = {"a": r.integers(0, 9, 400).astype(float), "b": r.lognormal(0, 9, 301), "c": np.array([5.0]), "d": np.array([1.0, 2.0])}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("a", None), ("e", None), (None, 1.0)]
+    table = spark.createDataFrame(rows, "g string, v double")
+    found = {row["g"]: tuple(row)[1:] for row in quantiles.exact_quantiles(table, ["g"], "v", {"low": 0.0, "q": 0.3, "m": 0.5, "top": 1.0}).collect()}
+    assert found == {g: pytest.approx(tuple(np.quantile(v, [0, 0.3, 0.5, 1]))) for g, v in groups.items()}
+
+
 def test_features_are_chosen_by_type(spark):
     table = spark.createDataFrame([], "row_id long, age int, rate double, job string, seen boolean, at timestamp, y string")
     assert features_by_type(table, ["row_id", "y"]) == (["age", "rate"], ["job", "seen"])
