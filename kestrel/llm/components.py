@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpoint
+from kestrel.llm.tables import stored
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -13,10 +13,10 @@ def connected(links: DataFrame) -> DataFrame:
 
     Each round hangs every neighbour of an id on the smallest one known, which
     shortens chains by half or more; rounds end when the links no longer
-    change.  Each one is checkpointed, so a lost executor costs one round.
+    change.  Each one is written to the shared folder, so a lost executor costs one round.
     Ids without a link to another id have no row.
     """
-    pairs = checkpoint(_ordered(links))
+    pairs = stored(_ordered(links))
     seen = None
     while (state := pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()) != seen:
         seen = state
@@ -26,7 +26,7 @@ def connected(links: DataFrame) -> DataFrame:
         wide = _ordered(wide)
         least = wide.groupBy("a").agg(F.min("b").alias("least"))
         near = wide.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        pairs = checkpoint(_ordered(near.unionByName(least.withColumnRenamed("least", "b"))))
+        pairs = stored(_ordered(near.unionByName(least.withColumnRenamed("least", "b"))))
     return pairs.select(F.col("a").alias("id"), F.col("b").alias("root")).unionByName(
         pairs.select(F.col("b").alias("id"), F.col("b").alias("root")).distinct())
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.arrays import BASE, mix, pieces, running_hash, span_hashes, utf8, word_spans
 from kestrel.llm.components import connected
-from kestrel.session import checkpoint
+from kestrel.llm.tables import stored
 
 SHINGLE_WORDS = 5
 #: Least share of shared shingles in the union of two sets, in percent.
@@ -299,10 +299,10 @@ def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of sets that overlap enough, by comparing all their shingles."""
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = checkpoint(members.select("node", "text_hash").join(ends, "node").groupBy("node").agg(F.min("text_hash").alias("text_hash")))
+    wanted = stored(members.select("node", "text_hash").join(ends, "node").groupBy("node").agg(F.min("text_hash").alias("text_hash")))
     if wanted.count() <= BROADCAST_TEXTS:
         wanted = F.broadcast(wanted)
-    sets = checkpoint(texts.join(wanted, "text_hash").dropDuplicates(["node"]).select("node", "text").mapInArrow(
+    sets = stored(texts.join(wanted, "text_hash").dropDuplicates(["node"]).select("node", "text").mapInArrow(
         partial(_whole_sets, width=width), "node binary, shingles array<long>"))
     for end in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")), end)
@@ -325,7 +325,7 @@ def overlap_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text"), F.xxhash64("text").alias("text_hash"))
     levels = spark.sparkContext.broadcast(shingle_levels(docs, width))
-    rows = checkpoint(docs.mapInArrow(
+    rows = stored(docs.mapInArrow(
         partial(_describe, levels=levels, width=width, percent=percent),
         "doc_id long, text_hash long, n_shingles long, node binary, bitmap array<long>, grp long, prefix array<long>"))
     members = rows.where("n_shingles > 0").groupBy("grp", "node").agg(
@@ -333,9 +333,9 @@ def overlap_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     lists = rows.select("grp", F.posexplode("prefix").alias("place", "token")).repartition("token").sortWithinPartitions(
         "token", "grp").mapInArrow(_shared, "grp long, place int, token long")
     crowded = members.groupBy("grp").count().where("count > 1").select("grp", F.lit(0).alias("place"), F.col("grp").alias("token"))
-    lists = checkpoint(lists.unionByName(crowded))
-    members = checkpoint(members.join(lists.select("grp").distinct(), "grp"))
-    entries = checkpoint(lists.join(members.select("grp", "node", "n"), "grp").select("token", "node", "n", "place"))
+    lists = stored(lists.unionByName(crowded))
+    members = stored(members.join(lists.select("grp").distinct(), "grp"))
+    entries = stored(lists.join(members.select("grp", "node", "n"), "grp").select("token", "node", "n", "place"))
 
     long = entries.groupBy("token").count().where(F.col("count") > SHORT_LIST).select("token")
     short = entries.join(long, "token", "left_anti").repartition("token").sortWithinPartitions("token").mapInArrow(
@@ -344,17 +344,17 @@ def overlap_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = P
     banded = entries.join(long, "token").select("token", F.col("node").alias("a"), band.alias("band"))
     leaders = banded.groupBy("token", "band").agg(F.min("a").alias("b"))
     near = banded.join(leaders, ["token", "band"]).where("a <> b").select("a", "b")
-    pairs = checkpoint(_close(_ordered(short.unionByName(near)), members, percent))
+    pairs = stored(_close(_ordered(short.unionByName(near)), members, percent))
     texts = docs.select("text", "text_hash")
-    links = checkpoint(_linked(pairs, texts, members, width, percent))
+    links = stored(_linked(pairs, texts, members, width, percent))
     roots = connected(links).withColumnRenamed("id", "node")
 
     placed = entries.join(long, "token").join(members.select("node", "bitmap"), "node").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    more = checkpoint(_candidates(placed, percent))
+    more = stored(_candidates(placed, percent))
+    more = more if more.isEmpty() else stored(_linked(more, texts, members, width, percent))
     if not more.isEmpty():
-        links = links.unionByName(_linked(more, texts, members, width, percent))
-        roots = connected(links).withColumnRenamed("id", "node")
+        roots = connected(links.unionByName(more)).withColumnRenamed("id", "node")
 
     named = rows.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("least"))
