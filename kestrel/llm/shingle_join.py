@@ -62,9 +62,8 @@ def shingles(column: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray,
     counts = np.diff(first)
     text = np.repeat(np.arange(len(counts)), counts)
     hashes = words.copy()
-    power = np.uint64(1)
     for ahead in range(1, width):
-        power = power * BASE
+        power = np.uint64(pow(int(BASE), ahead, 1 << 64))
         hashes[:-ahead] += np.where(text[ahead:] == text[:-ahead], words[ahead:] * power, np.uint64(0))
     whole = np.arange(len(words)) - first[text] <= np.maximum(counts - width, 0)[text]
     return mix(hashes[whole]), text[whole]
