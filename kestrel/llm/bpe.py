@@ -8,8 +8,8 @@ word, whatever its length; following the stored tokens back gives the ids.
 
 Texts are read as the vocabulary file says: special tokens first, then NFC,
 white space, lower case and the split into words.  No word crosses white
-space, so the ids of a white-space-free chunk are remembered per worker, up
-to a fixed number of chunks.
+space, so the ids of words and of white-space-free chunks are remembered per
+worker, up to a fixed number of each; those used last stay longest.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -34,8 +35,8 @@ WORD_END = "</w>"
 END = "\n"
 #: str.split() also cuts at these, which are no white space to the vocabulary's patterns.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Chunks that a worker remembers, and the most characters of one: together they bound its memory.
-REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 300_000, 32
+#: Words and chunks that a worker remembers, and the most characters of one: together they bound its memory.
+REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 1_000_000, 32
 NEVER = 1 << 60
 
 
@@ -46,6 +47,25 @@ def byte_characters() -> list[str]:
     return [chr(b if b in plain else next(shifted)) for b in range(256)]
 
 
+class Remembered(dict):
+    """The results of a function for short strings; when half full, what was not asked for since the last time goes."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function, self.older = function, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.function(key)
+        if len(key) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_CHUNKS // 2:
+                self.older = dict(self)
+                self.clear()
+            self[key] = found
+        return found
+
+
 class WordPairEncoder:
     """Encodes and decodes with a byte-level vocabulary whose words carry an end mark."""
 
@@ -77,7 +97,7 @@ class WordPairEncoder:
         self.automaton.make_automaton()
         self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self.fits: dict[int, bool] = {}
-        self.chunks: dict[str, tuple[int, ...]] = {}
+        self.words, self.chunks = Remembered(self.encode_word), Remembered(self.encode_chunk)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The pieces that stand at one edge of a token while it is merged, each with the rank that ends it."""
@@ -104,59 +124,49 @@ class WordPairEncoder:
         self.fits[left << 32 | right] = fits
         return fits
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         """Ids of one word of the split, by its prefixes' last tokens."""
         spelled = word.encode().decode("latin-1").translate(self.characters) + END
-        last = [-1] * (len(spelled) + 1)
+        last = [-1] * len(spelled)
         length, fits = self.length, self.fits
         for at, token in self.automaton.iter(spelled):
-            if last[at + 1] < 0:
-                start = at + 1 - length[token]
-                if not start:
-                    last[at + 1] = token
+            if last[at] < 0:
+                start = at - length[token]
+                if start < 0:
+                    last[at] = token
                 elif (before := last[start]) >= 0:
                     known = fits.get(before << 32 | token)
                     if known or known is None and self.compatible(before, token):
-                        last[at + 1] = token
-        ids, end = [], len(spelled)
-        while end:
+                        last[at] = token
+        ids, end = [], len(spelled) - 1
+        while end >= 0:
             ids.append(last[end])
             end -= length[last[end]]
-        return ids[::-1]
+        return struct.pack(f"<{len(ids)}I", *ids[::-1])
 
-    def encode_chunk(self, chunk: str) -> tuple[int, ...]:
+    def encode_chunk(self, chunk: str) -> bytes:
         """Ids of a text without white space."""
         if chunk.isascii():
             chunk = chunk.lower()
         else:
             chunk = "".join([c.lower() for c in unicodedata.normalize("NFC", chunk)])
-        return tuple([i for word in self.word_pattern.findall(chunk) for i in self.encode_word(word)])
+        return b"".join(map(self.words.__getitem__, self.word_pattern.findall(chunk)))
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text."""
-        ids: list[int] = []
-        known = self.chunks
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text, as little-endian unsigned 32-bit integers."""
+        ids = []
         special = any(token in text for token in self.special)
         for part in self.special_pattern.split(text) if special else [text]:
             if part in self.special:
-                ids.append(self.special[part])
-                continue
-            odd = any(c in part for c in SEPARATORS)
-            for chunk in regex.split(r"\s+", part) if odd else part.split():
-                if len(chunk) > REMEMBERED_LENGTH:
-                    ids += self.encode_chunk(chunk)
-                    continue
-                found = known.get(chunk)
-                if found is None:
-                    if len(known) >= REMEMBERED_CHUNKS:
-                        known.clear()
-                    found = known[chunk] = self.encode_chunk(chunk)
-                ids += found
-        return ids
-
-    def decode(self, ids) -> str:
+                ids.append(struct.pack("<I", self.special[part]))
+            else:
+                odd = any(c in part for c in SEPARATORS)
+                ids += map(self.chunks.__getitem__, regex.split(r"\s+", part) if odd else part.split())
+        return b"".join(ids)
+
+    def decode(self, ids: bytes) -> str:
         """The tokens as the vocabulary writes them, with a space between; the file names no other decoder."""
-        return " ".join([self.strings[i] for i in ids])
+        return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 _ENCODERS: dict[str, WordPairEncoder] = {}
@@ -200,8 +210,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, decode:
             counts, ids, decoded = [], [], []
             for text in batch.column("text").to_pylist():
                 found = encoder.encode(text or "")
-                counts.append(len(found))
-                ids.append(np.array(found, "<u4").tobytes())
+                counts.append(len(found) // 4)
+                ids.append(found)
                 decoded.append(encoder.decode(found) if decode else None)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()),

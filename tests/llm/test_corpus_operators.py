@@ -44,8 +44,9 @@ def test_bpe_equals_the_tokenizers_library(odd, empty):
     for _ in range(3000):
         text = "".join(r.choice(parts) for _ in range(r.randint(0, 12)))
         wanted = library.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text) == wanted
-        assert encoder.decode(wanted) == library.decode(wanted, skip_special_tokens=False)
+        ids = encoder.encode(text)
+        assert np.frombuffer(ids, "<u4").tolist() == wanted
+        assert encoder.decode(ids) == library.decode(wanted, skip_special_tokens=False)
     found = bpe.encode_documents(odd)
     assert found.columns == ["doc_id", "score", "n_tokens", "ids", "decoded"]
     texts = Counter((r["doc_id"], r["text"] or "") for r in odd.collect())
@@ -109,7 +110,15 @@ def test_the_encoder_remembers_no_long_chunks():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = bpe.WordPairEncoder(file.read())
     encoder.encode("日本語" * 500 + " word")
-    assert max(map(len, encoder.chunks)) <= bpe.REMEMBERED_LENGTH
+    assert max(map(len, [*encoder.chunks, *encoder.words])) <= bpe.REMEMBERED_LENGTH
+
+
+def test_a_full_memory_keeps_what_was_used_last(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_CHUNKS", 4)
+    asked = []
+    memory = bpe.Remembered(lambda word: asked.append(word) or word.encode())
+    assert [memory[w] for w in "abacadaeaf"] == [w.encode() for w in "abacadaeaf"]
+    assert asked == list("abcdef") and len(memory) + len(memory.older) <= 4
 
 
 def cut_by_brute_force(texts, length):
