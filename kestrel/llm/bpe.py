@@ -35,8 +35,8 @@ WORD_END = "</w>"
 END = "\n"
 #: str.split() also cuts at these, which are no white space to the vocabulary's patterns.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: Words and chunks that a worker remembers, and the most characters of one: together they bound its memory.
-REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 1_000_000, 32
+#: Words, chunks and pairs that a worker remembers, and the most characters of one: together they bound its memory.
+REMEMBERED_WORDS, REMEMBERED_CHUNKS, REMEMBERED_PAIRS, REMEMBERED_LENGTH = 600_000, 500_000, 300_000, 32
 NEVER = 1 << 60
 
 
@@ -50,16 +50,16 @@ def byte_characters() -> list[str]:
 class Remembered(dict):
     """The results of a function for short strings; when half full, what was not asked for since the last time goes."""
 
-    def __init__(self, function: Callable[[str], bytes]):
+    def __init__(self, function: Callable[[str], bytes], size: int):
         super().__init__()
-        self.function, self.older = function, {}
+        self.function, self.size, self.older = function, size, {}
 
     def __missing__(self, key: str) -> bytes:
         found = self.older.get(key)
         if found is None:
             found = self.function(key)
         if len(key) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_CHUNKS // 2:
+            if len(self) >= self.size // 2:
                 self.older = dict(self)
                 self.clear()
             self[key] = found
@@ -97,7 +97,8 @@ class WordPairEncoder:
         self.automaton.make_automaton()
         self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self.fits: dict[int, bool] = {}
-        self.words, self.chunks = Remembered(self.encode_word), Remembered(self.encode_chunk)
+        self.words = Remembered(self.encode_word, REMEMBERED_WORDS)
+        self.chunks = Remembered(self.encode_chunk, REMEMBERED_CHUNKS)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The pieces that stand at one edge of a token while it is merged, each with the rank that ends it."""
@@ -119,7 +120,7 @@ class WordPairEncoder:
                 rank = self.rank.get((a, b))
                 if rank is not None and rank < a_until and rank <= b_until:
                     fits = False
-        if len(self.fits) >= REMEMBERED_CHUNKS:
+        if len(self.fits) >= REMEMBERED_PAIRS:
             self.fits.clear()
         self.fits[left << 32 | right] = fits
         return fits

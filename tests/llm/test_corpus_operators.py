@@ -113,10 +113,9 @@ def test_the_encoder_remembers_no_long_chunks():
     assert max(map(len, [*encoder.chunks, *encoder.words])) <= bpe.REMEMBERED_LENGTH
 
 
-def test_a_full_memory_keeps_what_was_used_last(monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_CHUNKS", 4)
+def test_a_full_memory_keeps_what_was_used_last():
     asked = []
-    memory = bpe.Remembered(lambda word: asked.append(word) or word.encode())
+    memory = bpe.Remembered(lambda word: asked.append(word) or word.encode(), 4)
     assert [memory[w] for w in "abacadaeaf"] == [w.encode() for w in "abacadaeaf"]
     assert asked == list("abcdef") and len(memory) + len(memory.older) <= 4
 
