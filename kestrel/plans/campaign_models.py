@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from kestrel.operators import extra_trees
 from kestrel.operators.boosting import BoostedTrees, held_out_scores
 from kestrel.operators.clean import long_form
 from kestrel.operators.evaluate import auc_metric, cross_validated, roc_auc, threshold_metrics
@@ -315,36 +316,34 @@ def campaign_submission_scoring(spark: SparkSession, data_dir: str, out_dir: str
 
 # ------------------------------------------------------------------ other learners
 
-def leaf_limited_boosting_campaign(spark: SparkSession, data_dir: str, num_leaves: int = 31) -> DataFrame:
-    """300 boosted trees with at most ``num_leaves`` leaves (depth floor(log2 leaves)), rate 0.05, subsample 0.8."""
-    depth = math.floor(math.log2(num_leaves))
-    params = {"n_estimators": 300, "max_depth": depth, "learning_rate": 0.05, "subsample": 0.8}
-    model = Pipeline(stages=ordinal_stages() + [gbt(params)]).fit(labelled_rows(spark, data_dir))
-    test = read_table(spark, data_dir, "campaign_test")
-    return probability_yes(model.transform(test)).select("row_id", "probability_yes")
+def leaf_limited_boosting(train: DataFrame, test: DataFrame, num_leaves: int = 31, n_trees: int = 300) -> DataFrame:
+    """Score ``test`` with boosted trees that always split the leaf of most gain, up to ``num_leaves`` leaves."""
+    settings = {"n_estimators": n_trees, "max_depth": 8, "num_leaves": num_leaves, "learning_rate": 0.05, "subsample": 0.8}
+    return Pipeline(stages=[ordinal_stages()[0], BoostedTrees(settings=json.dumps(settings))]).fit(train).transform(test)
+
+
+def leaf_limited_boosting_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response chance of every test contact from 300 boosted trees of at most 31 leaves."""
+    return leaf_limited_boosting(labelled_rows(spark, data_dir), read_table(spark, data_dir, "campaign_test")).select(
+        "row_id", "probability_yes")
 
 
 def tree_ensembles_campaign(spark: SparkSession, data_dir: str, n_trees: int = 300) -> DataFrame:
-    """Out-of-fold scores of a random forest and of unbagged randomised trees on shared folds."""
+    """Out-of-fold scores of a random forest and of extremely randomised trees on shared folds."""
     rows = labelled_rows(spark, data_dir)
     folded = stratified_folds(rows, "label", "row_id", K_FOLDS, SEED).persist()
-    makers = {
-        "random_forest": lambda: RandomForestClassifier(numTrees=n_trees, featureSubsetStrategy="sqrt",
-                                                        maxDepth=10, seed=SEED, bootstrap=True),
-        "extra_trees": lambda: RandomForestClassifier(numTrees=n_trees, featureSubsetStrategy="sqrt",
-                                                      maxDepth=10, seed=SEED + 1, bootstrap=False, maxBins=16),
-    }
-    jobs = [(m, f) for m in makers for f in range(K_FOLDS)]
+    forest = RandomForestClassifier(numTrees=n_trees, featureSubsetStrategy="sqrt", maxDepth=10, seed=SEED)
 
-    def run(job):
-        name, f = job
-        model = Pipeline(stages=ordinal_stages() + [makers[name]()]).fit(folded.where(F.col("fold") != f))
+    def run(f: int) -> DataFrame:
+        model = Pipeline(stages=ordinal_stages() + [forest.copy()]).fit(folded.where(F.col("fold") != f))
         scored = probability_yes(model.transform(folded.where(F.col("fold") == f)))
-        return checkpoint(scored.select(F.lit(name).alias("model"), "row_id", "fold",
+        return checkpoint(scored.select(F.lit("random_forest").alias("model"), "row_id", "fold",
                                         F.col("probability_yes").alias("score")))
 
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        parts = list(pool.map(run, jobs))
+    with ThreadPoolExecutor(max_workers=K_FOLDS) as pool:
+        parts = list(pool.map(run, range(K_FOLDS)))
+    randomised = extra_trees.held_out_scores(prepared_folds(folded, ordinal_stages()[0]), n_trees, seed=SEED)
+    parts.append(checkpoint(randomised.select(F.lit("extra_trees").alias("model"), "row_id", "fold", "score")))
     folded.unpersist()
     return reduce(DataFrame.unionByName, parts)
 

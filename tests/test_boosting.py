@@ -3,10 +3,12 @@
 import json
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators.boosting import BoostedTrees, BoostedTreesModel, held_out_scores
+from kestrel.operators import extra_trees
+from kestrel.operators.boosting import BoostedTrees, BoostedTreesModel, best_first, held_out_scores
 from kestrel.operators.evaluate import roc_auc
 from kestrel.plans.campaign_models import boosting_trials
 
@@ -65,3 +67,57 @@ def test_saved_model_scores_alike(rows, tmp_path):
     again = BoostedTreesModel.load(str(tmp_path / "model"))
     a, b = ([r[0] for r in m.transform(plain).orderBy("row_id").select("probability_yes").collect()] for m in (model, again))
     assert a == b and all(0 < p < 1 for p in a)
+
+
+def test_the_leaf_of_most_gain_is_split_next():
+    # Node 0 splits into 1 and 2; 2 gains more than 1, and 5 below it more than 1 too.
+    gain = np.array([9, 2, 5, 1, 0, 4, 0], float)
+    feature = np.array([0, 0, 0, 0, -1, 0, -1])
+    assert [np.flatnonzero(best_first(gain, feature, n)).tolist() for n in (1, 2, 4, 5, 9)] == [
+        [], [0], [0, 2, 5], [0, 1, 2, 5], [0, 1, 2, 3, 5]]
+
+
+def test_choosing_after_every_level_ends_in_the_same_tree():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        gain = rng.integers(0, 40, 127).astype(float)  # equal gains occur
+        wanted = best_first(gain, np.where(rng.random(127) < 0.9, 0, -1), 127)
+        known = np.where(wanted, 0, -1)
+        whole, feature = best_first(gain, known, 12), np.full(127, -1)
+        for level in range(7):
+            nodes = np.arange(2 ** level - 1, 2 ** (level + 1) - 1)
+            parents = feature[(nodes - 1) // 2] >= 0 if level else np.array([True])
+            feature[nodes[parents]] = known[nodes[parents]]
+            feature[~best_first(gain, feature, 12)] = -1
+        assert (whole == (feature >= 0)).all()
+
+
+def test_trees_keep_to_their_leaves(rows):
+    plain = rows.where("fold = 0")
+    setting = {"n_estimators": 5, "learning_rate": 0.3, "max_depth": 6}
+
+    def leaves(**limit) -> list[int]:
+        model = BoostedTrees(settings=json.dumps(setting | limit)).fit(plain)
+        return [sum(f >= 0 for f in feature) + 1 for feature, *_ in json.loads(model.getOrDefault(model.trees))["trees"]]
+
+    free, limited = leaves(), leaves(num_leaves=5)
+    assert min(free) > 5 and limited[0] == 5 and max(limited) == 5  # a later tree may find less to split
+    assert leaves(num_leaves=64) == free
+
+
+def test_extremely_randomised_trees_learn_and_depend_on_their_seed(rows):
+    a, b, c = (extra_trees.held_out_scores(rows, 60, 6, seed).persist() for seed in (1, 1, 2))
+    assert a.groupBy("row_id").count().where("count = 1").count() == 600
+    auc = roc_auc(a.withColumn("all", F.lit(0)), ["all"], "label", "score", positive=1.0).first()["auc"]
+    assert auc > 0.95
+    first, again, other = ({r["row_id"]: r["score"] for r in t.collect()} for t in (a, b, c))
+    assert first == again and first != other
+
+
+def test_random_thresholds_stay_inside_the_node():
+    low, high = np.array([[0, 10, 20, 30]] * 500), np.array([[5, 10, 29, 31]] * 500)
+    drawn = extra_trees.draw_splits(extra_trees.Frontier(np.zeros(500, int), np.arange(500), low, high), np.random.default_rng(0))
+    feature, cut = drawn.feature[:, :-1], drawn.cut[:, :-1]
+    assert set(feature.ravel()) == {0, 2, 3}  # the second feature has one cell left
+    assert ((cut >= low[0][feature]) & (cut < high[0][feature])).all()
+    assert len(set(cut[feature == 2])) == 9
