@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators import extra_trees
+from kestrel.operators import boosting, extra_trees
 from kestrel.operators.boosting import BoostedTrees, BoostedTreesModel, best_first, held_out_scores
 from kestrel.operators.evaluate import roc_auc
 from kestrel.plans.campaign_models import boosting_trials
@@ -121,3 +121,32 @@ def test_random_thresholds_stay_inside_the_node():
     assert set(feature.ravel()) == {0, 2, 3}  # the second feature has one cell left
     assert ((cut >= low[0][feature]) & (cut < high[0][feature])).all()
     assert len(set(cut[feature == 2])) == 9
+
+
+def test_gradient_sums_match_adding_row_by_row():
+    rng = np.random.default_rng(7)
+    n, begins = 400, np.array([0, 6, 8, 12])
+    # The second feature is a rare indicator, the others vary in most rows.
+    cells = np.stack([rng.integers(0, 6, n), 6 + (rng.random(n) < 0.04), 8 + rng.integers(0, 4, n)], axis=1).astype(np.uint8)
+    train, label, margin = rng.random(n) < 0.8, (rng.random(n) < 0.3).astype(float), rng.normal(size=(1, n)).astype(np.float32)
+    block = boosting.Block(0, np.arange(n), np.arange(n).astype(np.uint64), label, train, cells, margin)
+    tree = boosting.Trees(np.array([[0, -1, -1]]), np.array([[2, 0, 0]]), np.zeros((1, 3)), np.zeros((1, 3)))
+    found = next(boosting._gradient_sums([block], {0: tree}, {0: np.array([[False, True, True]])}, 0, 1, [1.0], {0: begins}))[0]
+    chance, wanted = 1 / (1 + np.exp(-margin[0].astype(float))), np.zeros((2, 2, 12))
+    for i in np.flatnonzero(train):
+        wanted[int(cells[i, 0] > 2), :, cells[i]] += [chance[i] - label[i], chance[i] * (1 - chance[i])]
+    assert found == pytest.approx(wanted)
+
+
+def test_small_batches_of_rows_are_kept_together(spark, rows):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20")
+    try:
+        state, *_ = boosting.binned_blocks(rows, 1)
+        sizes = state.mapPartitions(lambda blocks: [[(b.fold, len(b.row_id), b.margins.shape) for b in blocks]]).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert all(len({fold for fold, *_ in part}) == len(part) for part in sizes)
+    assert sum(n for part in sizes for _, n, _ in part) == 5 * 600
+    assert all(shape == (1, n) for part in sizes for _, n, shape in part)
