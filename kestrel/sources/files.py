@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -105,33 +107,38 @@ def _first_sheet_name(zf: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def workbook_rows(content: bytes) -> list[list[str | None]]:
-    """Plain cell values of the first sheet (shared strings, inline strings, numbers, booleans)."""
+def workbook_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Plain cell values of the first sheet (shared strings, inline strings, numbers, booleans), row by row."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
             for si in sst.findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        sheet = ElementTree.fromstring(zf.read(_first_sheet_name(zf)))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                value = shared[int(v.text)]
-            elif kind == "inlineStr":
-                value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                value = v.text if v is not None else None
-            cells[_column_index(c.get("r"))] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
-
-
+        with zf.open(_first_sheet_name(zf)) as sheet:
+            for _, row in ElementTree.iterparse(sheet):
+                if row.tag == f"{{{_NS['m']}}}row":
+                    yield _row_values(row, shared)
+                    row.clear()
+
+
+def _row_values(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+    cells: dict[int, str | None] = {}
+    for c in row.findall("m:c", _NS):
+        kind = c.get("t")
+        v = c.find("m:v", _NS)
+        if kind == "s" and v is not None:
+            value = shared[int(v.text)]
+        elif kind == "inlineStr":
+            value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+        else:
+            value = v.text if v is not None else None
+        cells[_column_index(c.get("r"))] = value
+    return [cells.get(i) for i in range(max(cells, default=-1) + 1)]
+
+
+#: Rows of a workbook that are handed on together.
+WORKBOOK_BATCH = 10_000
 WORKBOOK_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("row_number", T.IntegerType()),
     T.StructField("doc_id", T.StringType()), T.StructField("news_title", T.StringType()),
@@ -150,13 +157,10 @@ def read_workbooks(spark: SparkSession, pattern: str) -> DataFrame:
 
     def parse(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows = workbook_rows(bytes(content))
-                for i, r in enumerate(rows[1:], start=2):
-                    r = (r + [None, None, None])[:3]
-                    out.append((path, i, r[0], r[1], r[2]))
-            yield pd.DataFrame(out, columns=[f.name for f in WORKBOOK_SCHEMA.fields])
+                rows = ((path, i, *(r + [None, None, None])[:3]) for i, r in enumerate(workbook_rows(bytes(content)), start=1) if i > 1)
+                for part in batched(rows, WORKBOOK_BATCH):
+                    yield pd.DataFrame(part, columns=[f.name for f in WORKBOOK_SCHEMA.fields])
 
     return files.mapInPandas(parse, WORKBOOK_SCHEMA)
 

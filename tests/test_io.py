@@ -2,10 +2,12 @@
 
 import json
 import os
+import zipfile
 
 from pyspark.sql import functions as F
 
 from kestrel.operators.clean import align_columns
+from kestrel.sources import files
 from kestrel.sources.files import read_labeled_text, read_trials
 
 
@@ -36,3 +38,21 @@ def test_align_columns(spark):
     df = spark.createDataFrame([(1, 2.0, "x")], "a int, b double, extra string")
     out = align_columns(df, ["b", "missing", "a"])
     assert out.columns == ["b", "missing", "a"] and out.first()["missing"] == 0
+
+
+def test_workbook_rows_come_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "WORKBOOK_BATCH", 2)
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    # Made-up cells: a shared string, an inline string, a number, a gap and an empty row.
+    sheet = ('<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2"><v>7</v></c><c r="B2" t="s"><v>1</v></c><c r="C2"><v>1</v></c></row>'
+             '<row r="3"><c r="A3"><v>8</v></c><c r="C3" t="inlineStr"><is><t>x</t></is></c></row><row r="4"></row>')
+    with zipfile.ZipFile(tmp_path / "a.xlsx", "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{ns}" xmlns:r="{rel}"><sheets><sheet name="a" sheetId="1" r:id="r1"/></sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+        book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}"><si><t>id</t></si><si><t>a title</t></si></sst>')
+        book.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{ns}"><sheetData>{sheet}</sheetData></worksheet>')
+    rows = files.workbook_rows((tmp_path / "a.xlsx").read_bytes())
+    assert next(rows) == ["id"] and next(rows) == ["7", "a title", "1"]  # no need to read the whole sheet first
+    got = [tuple(r)[1:] for r in files.read_workbooks(spark, str(tmp_path / "*.xlsx")).orderBy("row_number").collect()]
+    assert got == [(2, "7", "a title", "1"), (3, "8", None, "x"), (4, None, None, None)]
