@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,21 @@ def test_bpe_equals_the_tokenizers_library(odd, empty):
     assert bpe.encode_documents(empty).count() == 0
 
 
+def test_tables_are_encoded_without_remembering_words():
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = bpe.WordPairEncoder(library.to_str())
+    r = random.Random(6)
+    # Made-up pieces that cut words, quotes and letters in odd places.
+    parts = ["a", "Th", "ing", "'s", "'", "'re", "'LL", " ", "\n", "\x1c", "\xa0", "é", "e\u0301", "H\u0331", "İ", "Σ", "日本", "7", "!", "y" * 40]
+    texts = [None, "", *("".join(r.choice(parts) for _ in range(r.randint(0, 12))) for _ in range(3000))]
+    for some in (texts, [*texts, "a<|endoftext|>b <|endoftext|>"], ["<|endoftext|>"], [None], ["'"], ["é"]):
+        ids, offsets = encoder.encode_texts(pa.array(some, pa.string()))
+        wanted = [library.encode(text or "", add_special_tokens=False).ids for text in some]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == wanted
+    assert not any([encoder.words, encoder.words.older, encoder.chunks, encoder.chunks.older])
+
+
 def test_simhash_groups_equal_brute_force(spark, odd, empty):
     r = np.random.default_rng(3)
     base = r.integers(0, 1 << 63, 300, np.uint64)
