@@ -13,6 +13,7 @@ from kestrel.llm import (
     bpe, decontaminate, html_extract, lexical_search, license_scan, lm_score, quality, shingle_join, simhash,
     suffix_dedup, token_shards,
 )
+from kestrel.llm.key_filter import matching
 from kestrel.session import run_dir
 
 
@@ -68,7 +69,7 @@ def model_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how much more it reads like documents labelled good than like the corpus."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     good = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    return lm_score.score_documents(docs, lm_score.fit_difference(docs, docs.join(good, "doc_id", "left_semi")))
+    return lm_score.score_corpus(docs, matching(docs, good, "doc_id"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: log2 of the least and greatest number of bits: 128 KB to 64 MB.
 SMALLEST, LARGEST = 20, 29
@@ -55,3 +57,16 @@ def build_filter(keys: DataFrame) -> KeyFilter:
     for row in keys.coalesce(BUILD_TASKS).mapInArrow(fill, "bits binary").toLocalIterator():
         whole.bits |= np.frombuffer(row["bits"], np.uint8)
     return whole
+
+
+def matching(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is among ``keys``; most of the others are left out before rows are shuffled."""
+    known = rows.sparkSession.sparkContext.broadcast(build_filter(keys.select(F.xxhash64(column))))
+
+    @F.pandas_udf("boolean")
+    def may_match(hashed: pd.Series) -> pd.Series:
+        found = np.zeros(len(hashed), bool)
+        found[known.value.may_have(hashed.to_numpy().view(np.uint64))] = True
+        return pd.Series(found)
+
+    return rows.where(may_match(F.xxhash64(column))).join(keys, column, "left_semi")

@@ -9,7 +9,8 @@ Every word and every bigram is counted and kept.  The counts lie in the shared
 folder, in files by hash range whose number follows the corpus.  Texts are read
 in slices.  A slice names each of its words and bigrams once, so a frequent one
 weighs no more than a rare one when they are dealt by hash, and gets back their
-counts in a file of its own.
+counts in a file of its own.  Where the corpus itself is scored, its slices name
+their keys only once: they are answered as soon as they are counted.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from kestrel.session import run_dir
 
 BIGRAM_WEIGHT = 0.7
 SMOOTHING = 0.5
-#: Bytes of text in a slice, and for each hash range.
-SLICE_BYTES, RANGE_BYTES = 1 << 23, 1 << 25
+#: Bytes of text in a slice, and for each hash range: a task's memory follows the larger one.
+SLICE_BYTES, RANGE_BYTES = 1 << 22, 1 << 24
 LEAST_RANGES = 32
 #: Stands before the first word of a text.  Keys of words are even, those of bigrams odd.
 BEGIN = np.uint64(0)
@@ -115,35 +116,72 @@ def _requests(batches: Iterator[pa.RecordBatch], log_ranges: int, target: bool)
                 ["part", "slice", "range", "target", "keys", "counts"])
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Save the counts of one hash range; returns its tokens and number of words."""
+def _range_counts(batches: Iterator[pa.RecordBatch]) -> tuple[list[dict], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The requests of one hash range, its different keys, the place of every requested key there, and both counts."""
     rows = [row for batch in batches for row in batch.to_pylist()]
     if not rows:
-        return
+        return rows, *[np.empty(0, np.int64)] * 4
     found = [np.cumsum(_unpacked(r["keys"]), dtype=np.uint64) for r in rows]
     counts = np.concatenate([_unpacked(r["counts"]) for r in rows])
     ours = np.repeat([r["target"] for r in rows], [len(keys) for keys in found])
     keys, at = np.unique(np.concatenate(found), return_inverse=True)
     target, every = (np.bincount(at, np.where(ours == side, counts, 0), len(keys)).astype(np.int64) for side in (True, False))
-    _save(folder, f"range-{rows[0]['range']}", {"keys": keys, "target": target, "all": every})
+    return rows, keys, at, target, every
+
+
+def _word_sums(keys: np.ndarray, target: np.ndarray, every: np.ndarray) -> list[int]:
+    """Tokens (target, all) and number of words of a hash range."""
     word = (keys & np.uint64(1) == 0) & (keys != BEGIN)
-    yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in (target[word].sum(), every[word].sum(), word.sum())],
-                                     ["target", "all", "words"])
+    return [int(x) for x in (target[word].sum(), every[word].sum(), word.sum())]
 
 
-def fit_difference(docs: DataFrame, target: DataFrame) -> DifferenceModel:
-    """Count the words and bigrams of all ``docs`` and of the ``target`` texts, which should be some of them."""
-    spark = docs.sparkSession
-    folder = run_dir(spark, "difference-model")
+def _add_up(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Save the counts of one hash range; returns its tokens and number of words."""
+    rows, keys, _, target, every = _range_counts(batches)
+    if rows:
+        _save(folder, f"range-{rows[0]['range']}", {"keys": keys, "target": target, "all": every})
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in _word_sums(keys, target, every)], ["target", "all", "words"])
+
+
+def _add_up_and_answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of one hash range for each slice of the corpus that names its keys; the sums stand in the first row."""
+    rows, keys, at, target, every = _range_counts(batches)
+    sums, end = _word_sums(keys, target, every) if rows else [], 0
+    for row in rows:
+        begin, end = end, end + int.from_bytes(row["keys"][:8], "little") // 8
+        own = at[begin:end]
+        counts = None if row["target"] else _packed(np.concatenate([target[own], every[own]]))
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array([row[c]], pa.int32()) for c in ("part", "slice", "range")), pa.array([counts], pa.binary()),
+             *(pa.array([x], pa.int64()) for x in sums)], ["part", "slice", "range", "counts", "target", "all", "words"])
+        sums = [0, 0, 0]
+
+
+def _new_folder(docs: DataFrame, name: str) -> str:
+    folder = run_dir(docs.sparkSession, name)
     system, root = _place(folder)
     system.create_dir(root, recursive=True)
+    return folder
+
+
+def _dealt(docs: DataFrame, target: DataFrame) -> tuple[DataFrame, int]:
+    """The keys of all ``docs`` and of the ``target`` texts by hash range, and log2 of the number of ranges."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).first()[0]
     log_ranges = (max(LEAST_RANGES, size // RANGE_BYTES) - 1).bit_length()
-    count = lambda texts, ours: texts.select("text").mapInArrow(lambda rows: _requests(rows, log_ranges, ours), _REQUEST)
-    dealt = count(docs, False).union(count(target, True)).repartitionById(1 << log_ranges, F.col("range"))
-    sums = dealt.mapInArrow(lambda rows: _add_up(rows, folder), "target long, all long, words long").agg(
-        *(F.coalesce(F.sum(c), F.lit(0)) for c in ("target", "all", "words"))).first()
-    return DifferenceModel(folder, log_ranges, np.array(sums[:2]), sums[2])
+    count = lambda texts, ours: texts.mapInArrow(lambda rows: _requests(rows, log_ranges, ours), _REQUEST)
+    return count(docs, False).union(count(target, True)).repartitionById(1 << log_ranges, F.col("range")), log_ranges
+
+
+def _model(folder: str, log_ranges: int, sums: DataFrame) -> DifferenceModel:
+    total = sums.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("target", "all", "words"))).first()
+    return DifferenceModel(folder, log_ranges, np.array(total[:2]), total[2])
+
+
+def fit_difference(docs: DataFrame, target: DataFrame) -> DifferenceModel:
+    """Count the words and bigrams of all ``docs`` and of the ``target`` texts, which should be some of them."""
+    folder = _new_folder(docs, "difference-model")
+    dealt, log_ranges = _dealt(docs.select("text"), target.select("text"))
+    return _model(folder, log_ranges, dealt.mapInArrow(lambda rows: _add_up(rows, folder), "target long, all long, words long"))
 
 
 def _answer(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -182,22 +220,43 @@ def _collect(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_arrays([pa.array([len(parts)], pa.int64())], ["n"])
 
 
+def _deliver(answers: DataFrame, folder: str) -> None:
+    """Bring the counts of every hash range back to the slices that asked for them."""
+    answers.repartition("part", "slice").sortWithinPartitions("part", "slice", "range").mapInArrow(
+        lambda rows: _collect(rows, folder), "n long").agg(F.sum("n")).collect()
+
+
 def score_documents(docs: DataFrame, model: DifferenceModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, the mean loss under each model and ``score``, the background's loss less the target's.
 
     A text without words has no tokens, and losses and score 0.  Repeated rows
     stay.  ``docs`` is read twice and has to give its rows in the same order, as a stored table does.
     """
-    folder = run_dir(docs.sparkSession, "difference-counts")
-    system, root = _place(folder)
-    system.create_dir(root, recursive=True)
+    folder = _new_folder(docs, "difference-counts")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     asked = texts.mapInArrow(lambda rows: _requests(rows, model.log_ranges, False), _REQUEST).drop("target", "counts")
-    answers = asked.repartitionById(1 << model.log_ranges, F.col("range")).mapInArrow(
-        lambda rows: _answer(rows, model.folder), "part int, slice int, range int, counts binary")
-    answers.repartition("part", "slice").sortWithinPartitions("part", "slice", "range").mapInArrow(
-        lambda rows: _collect(rows, folder), "n long").agg(F.sum("n")).collect()
+    _deliver(asked.repartitionById(1 << model.log_ranges, F.col("range")).mapInArrow(
+        lambda rows: _answer(rows, model.folder), "part int, slice int, range int, counts binary"), folder)
+    return _scored(texts, model, folder)
+
+
+def score_corpus(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """The scores that `score_documents` gives to the texts that the model was fitted on, with the keys dealt only once.
+
+    ``docs`` has to give its rows in the same order each time, as a stored table does.
+    """
+    folder, stored = _new_folder(docs, "difference-counts"), run_dir(docs.sparkSession, "difference-answers")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    dealt, log_ranges = _dealt(texts, target.select("text"))
+    layout = "part int, slice int, range int, counts binary, target long, all long, words long"
+    dealt.mapInArrow(_add_up_and_answer, layout).write.option("compression", "none").parquet(stored)
+    answers = docs.sparkSession.read.schema(layout).parquet(stored)
+    _deliver(answers.where("counts is not null").select("part", "slice", "range", "counts"), folder)
+    return _scored(texts, _model(folder, log_ranges, answers), folder)
+
 
+def _scored(texts: DataFrame, model: DifferenceModel, folder: str) -> DataFrame:
+    """Scores of the texts whose slices have their counts in ``folder``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for number, batch in _slices(batches):

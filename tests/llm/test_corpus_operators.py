@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import (
-    bpe, decontaminate, html_extract, license_scan, lm_score, merkle, quality, simhash, suffix_dedup, token_shards,
+    bpe, decontaminate, html_extract, key_filter, license_scan, lm_score, merkle, quality, simhash, suffix_dedup, token_shards,
 )
 
 SCHEMA = "doc_id long, text string, score string, n_tokens int"
@@ -294,6 +294,17 @@ def test_model_losses_follow_every_count(spark):
             assert found[i][column] == pytest.approx(np.mean(losses) if losses else 0)
 
 
+def test_a_corpus_is_scored_like_new_documents_but_names_its_keys_once(spark, odd, empty, monkeypatch):
+    columns = ["target_loss", "background_loss", "score"]
+    rows = lambda table: sorted((str(r["doc_id"]), r["n_tokens"], *(round(r[c], 9) for c in columns)) for r in table.collect())
+    target = key_filter.matching(odd, odd.where("doc_id in (5, 8)").select("doc_id"), "doc_id")
+    assert sorted(r["doc_id"] for r in target.collect()) == [5, 5, 8]
+    wanted = rows(lm_score.score_documents(odd, lm_score.fit_difference(odd, target)))
+    monkeypatch.setattr(lm_score, "_answer", None)  # keys that are dealt again would need it
+    assert rows(lm_score.score_corpus(odd, target)) == wanted
+    assert lm_score.score_corpus(empty, empty).count() == 0
+
+
 def test_training_order_round_trip(odd, empty, tmp_path):
     for n in (1, 2, 7, 1000):
         assert sorted(token_shards.training_slots(np.arange(n), n, 3).tolist()) == list(range(n))
