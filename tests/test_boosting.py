@@ -138,6 +138,28 @@ def test_gradient_sums_match_adding_row_by_row():
     assert found == pytest.approx(wanted)
 
 
+def test_features_are_added_up_in_few_bundles():
+    rng = np.random.default_rng(9)
+    n, level = 500, rng.integers(0, 30, 500)
+    # Three features that vary, then one indicator for each of 30 levels, of which a row has one.
+    cells = np.concatenate([rng.integers(0, 7, (n, 3)), level[:, None] == np.arange(30)], axis=1)
+    begins = np.cumsum([0, 7, 7, 7, *[2] * 30])
+    cells = np.asfortranarray(cells + begins[:-1], np.uint8)
+    bundles = boosting.bundled(cells, begins)
+    assert len(bundles) == 2 and sorted(f for b in bundles for f in b.features) == list(range(33))
+    place, weight, wanted = rng.integers(0, 3, n), rng.random(n), np.zeros((3, 1, begins[-1]))
+    for i in range(n):
+        wanted[place[i], 0, cells[i]] += weight[i]
+    assert boosting.cell_sums(bundles, begins, np.arange(n), place, 3, (weight,)) == pytest.approx(wanted)
+
+
+def test_a_sibling_has_what_is_left_of_its_parent():
+    sums = np.random.default_rng(2).random((4, 2, 5))  # of nodes 3, 4, 5 and 6
+    above, opened_above, opened, measured = sums[::2] + sums[1::2], *np.zeros((3, 1, 7), bool)
+    opened_above[0, 1:3], opened[0, 3:], measured[0, [4, 5]] = True, True, True
+    assert boosting.with_siblings(sums[[1, 2]], opened, measured, above, opened_above) == pytest.approx(sums)
+
+
 def test_small_batches_of_rows_are_kept_together(spark, rows):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
