@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators import boosting, extra_trees
+from kestrel.operators import boosting, extra_trees, stumps
 from kestrel.operators.boosting import BoostedTrees, BoostedTreesModel, best_first, held_out_scores
 from kestrel.operators.evaluate import roc_auc
 from kestrel.plans.campaign_models import boosting_trials
@@ -172,3 +172,26 @@ def test_small_batches_of_rows_are_kept_together(spark, rows):
     assert all(len({fold for fold, *_ in part}) == len(part) for part in sizes)
     assert sum(n for part in sizes for _, n, _ in part) == 5 * 600
     assert all(shape == (1, n) for part in sizes for _, n, shape in part)
+
+
+def test_stumps_weigh_rows_as_reweighting_round_by_round_does(spark):
+    # Made-up rows with a noisy label, small enough to try every stump.
+    rng = np.random.default_rng(11)
+    x = rng.integers(0, 6, (300, 3)).astype(float)
+    label = ((x[:, 0] > 2) ^ (rng.random(300) < 0.2)).astype(float)
+    rows = spark.createDataFrame([(i, float(y), v.tolist()) for i, (y, v) in enumerate(zip(label, x))],
+                                 "row_id long, label double, prepared array<double>")
+    found = stumps.boosted_stumps(rows, 12, 0.5)
+    weight = np.ones(300)
+    assert len(found) == 12
+    for stump in found:
+        def impurity(beyond: np.ndarray) -> float:
+            return sum(2 * ones * (1 - ones / total) for side in (beyond, ~beyond)
+                       for total, ones in [(weight[side].sum(), (weight * label)[side].sum())] if total)
+
+        beyond = x[:, stump.feature] > stump.threshold
+        assert impurity(beyond) == pytest.approx(min(impurity(x[:, f] > t) for f in range(3) for t in range(5)))
+        miss = np.where(beyond, stump.right, stump.left) != label
+        error = weight[miss].sum() / weight.sum()
+        assert stump.alpha == pytest.approx(0.5 * np.log((1 - error) / error))
+        weight *= np.exp(stump.alpha * miss)
