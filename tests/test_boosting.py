@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import boosting, extra_trees, stumps
 from kestrel.operators.boosting import BoostedTrees, BoostedTreesModel, best_first, held_out_scores
 from kestrel.operators.evaluate import roc_auc
+from kestrel.operators.quantiles import exact_quantiles
 from kestrel.plans.campaign_models import boosting_trials
 
 SETTING = {"n_estimators": 8, "max_depth": 3, "learning_rate": 0.3}
@@ -195,3 +196,26 @@ def test_stumps_weigh_rows_as_reweighting_round_by_round_does(spark):
         error = weight[miss].sum() / weight.sum()
         assert stump.alpha == pytest.approx(0.5 * np.log((1 - error) / error))
         weight *= np.exp(stump.alpha * miss)
+
+
+def test_bin_edges_are_exact_quantiles_of_many_values(spark):
+    n = 40_000
+    rows = spark.range(n, numPartitions=7).select(
+        F.lit(0).alias("fold"), (F.col("id") % 2).cast("double").alias("label"), F.lit(False).alias("held_out"),
+        F.array(F.col("id") * 7919 % n, F.col("id") % 3).cast("array<double>").alias("prepared"))
+    edges, _ = boosting.bin_edges(rows, 32)
+    assert edges[0][0].tolist() == [n * i / 32 - 1 for i in range(1, 32)]
+    assert edges[0][1].tolist() == [0, 1, 2]
+
+
+def test_quantiles_count_their_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def seen(x):
+        read.add(1)
+        return float(x)
+
+    rows = spark.range(1000).select(F.lit("a").alias("g"), seen("id").alias("value"))
+    assert exact_quantiles(rows, ["g"], "value", {"median": 0.5}).first()["median"] == 499.5
+    assert read.value <= 2000  # once for the filter and once for the value
